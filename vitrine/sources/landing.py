@@ -72,10 +72,12 @@ def read_landing(spark: SparkSession, root: str, schema: T.StructType = RAW_RECO
     return _with_file_columns(df, root, schema)
 
 
-def _with_file_columns(df: DataFrame, root: str, schema: T.StructType) -> DataFrame:
+def _with_file_columns(df: DataFrame, root: str, schema: T.StructType, with_block_start: bool = False) -> DataFrame:
+    extra = [F.col("_metadata.file_block_start").alias("_block_start")] if with_block_start else []
     return df.select(
         relative_file_name(F.col("_metadata.file_path"), root).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
+        *extra,
         *[F.col(name) for name in schema.fieldNames()],
     )
 
@@ -85,11 +87,13 @@ def stream_landing(
     root: str,
     schema: T.StructType = RAW_RECORD_SCHEMA,
     max_files_per_trigger: int | None = None,
+    with_block_start: bool = False,
 ) -> DataFrame:
     """Streaming scan of landed files not yet recorded in the consuming query's checkpoint.
 
     The schema is declared (or loaded with :func:`load_schema`); no per-run inference.
     Files are taken oldest modification time first and are never skipped for age.
+    ``with_block_start`` adds ``_block_start``, the byte offset of the file block a row came from.
     """
     schema = with_corrupt_column(schema)
     reader = (
@@ -103,7 +107,7 @@ def stream_landing(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.json(root)
-    return _with_file_columns(df, root, schema)
+    return _with_file_columns(df, root, schema, with_block_start)
 
 
 def parse_landed_lines(lines: DataFrame, schema: T.StructType = RAW_RECORD_SCHEMA, line_col: str = "line") -> DataFrame:
