@@ -9,7 +9,7 @@ SITE_ZONE = "America/Sao_Paulo"
 MONEY_TYPE = "decimal(12,2)"
 
 # "R$", optional whitespace, digits grouped by thousands dots, optional comma and 1-2 decimals.
-MONEY_PATTERN = r"(?U)^R\$\s*([0-9]{1,3}(?:\.[0-9]{3})*|[0-9]+)(?:,([0-9]{1,2}))?$"
+MONEY_PATTERN = r"(?U)^R\$\s*([0-9]{1,3}(?:\.[0-9]{3})*)(?:,([0-9]{1,2}))?$"
 
 # Posted stamp "dd/mm às HH:MM" with any whitespace around "às".
 POSTED_PARTS_PATTERN = r"(?U)^([0-9]{2})/([0-9]{2})\s*às\s*([0-9]{2}):([0-9]{2})$"

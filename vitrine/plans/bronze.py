@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import gold as G
+from vitrine.operators import model as M
 from vitrine.operators import quality as Q
 from vitrine.operators import silver as S
+from vitrine.operators import similarity as SIM
 from vitrine.operators.merge import distinct_rows
 from vitrine.schemas import BRONZE_COLUMNS, RECORD_FIELDS
 from vitrine.session import new_run_dir, new_table_name
@@ -108,3 +110,22 @@ def rent_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings whose rent is far from their neighbourhood's median."""
     silver = _silver(spark, data_dir)
     return G.rent_outliers(silver, G.rent_by_area(silver))
+
+
+def near_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of current listings whose descriptions are near copies (Jaccard >= 0.8)."""
+    return SIM.near_duplicate_pairs(_silver(spark, data_dir), "cod_anuncio", "descricao")
+
+
+def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing ids that are probably one property, grouped by shared description or street."""
+    silver = _persist(S.silver_listings(_bronze(spark, data_dir)), spark, "repost_groups")
+    return SIM.repost_groups(silver)
+
+
+def rent_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the rent model on the training listings, save it, and score the held-out ones."""
+    work = new_run_dir(spark, "rent_model")
+    silver = _persist(S.silver_listings(_bronze(spark, data_dir)), spark, "rent_model_silver")
+    model = M.train_rent_model(silver, f"{work}/model")
+    return M.score_rent_model(model, silver)
