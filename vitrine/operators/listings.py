@@ -100,34 +100,31 @@ def chosen_detail_pages(crawls: DataFrame, detail_pages: DataFrame) -> DataFrame
 def pages_to_records(crawls: DataFrame, index_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """One typed record per kept card link, its fields from the link's chosen detail page.
 
-    Detail pages are deduplicated per ``(crawl_id, url)`` and scanned once each; links then join
-    on the same key (a repeated link reuses the scan). A link without a stored page, or whose page
-    has null HTML, gets the empty-page record. ``found`` tells whether a page was stored.
+    Plan: a crawl's occurrences of one link are gathered per ``(crawl_id, link)`` (at most page
+    cap x cards per page of them), which is the same layout the detail pages already have after
+    their per-``(crawl_id, url)`` dedup, so the join moves no page twice. Each chosen page is then
+    scanned once, however often its link repeats, and the occurrences are unfolded row-locally.
+    A link without a stored page, or whose page has null HTML, gets the empty-page record.
+    ``found`` tells whether a page was stored.
     """
     links = kept_links(crawls, index_pages)
-    detail = chosen_detail_pages(crawls, detail_pages)
-    detail_keep = ["crawl_id", "url", "status", "_has_html"]
-    scanned = select_spans(
-        detail.withColumn("_has_html", F.col("html").isNotNull()), detail_keep
+    occurrences = links.groupBy("crawl_id", "link").agg(F.collect_list(F.struct("page_no", "pos")).alias("_at"))
+    # The join from kept links already limits detail pages to kept crawls, so the pages are
+    # deduplicated without a separate crawl filter: their one shuffle is by (crawl_id, url).
+    detail = latest_per_key(detail_pages.select("crawl_id", "url", "fetched_at", "status", "html"), ["crawl_id", "url"]).select(
+        "crawl_id", F.col("url").alias("link"), "status", "html", F.lit(True).alias("found")
     )
-    joined = links.join(
-        scanned.withColumnRenamed("url", "link").withColumn("found", F.lit(True)),
-        ["crawl_id", "link"],
-        "left",
-    )
-    empty = F.array().cast("array<string>")
-    filled = joined.select(
+    joined = occurrences.join(detail, ["crawl_id", "link"], "left").withColumn("has_html", F.col("html").isNotNull())
+    keep = ["crawl_id", "link", "_at", "found", "status", "has_html"]
+    scanned = select_spans(joined, keep)
+    unfolded = scanned.select(
         "crawl_id",
-        "page_no",
-        "pos",
+        F.explode("_at").alias("_o"),
         "link",
         F.coalesce(F.col("found"), F.lit(False)).alias("found"),
         "status",
-        F.coalesce(F.col("_has_html"), F.lit(False)).alias("has_html"),
-        F.coalesce(F.col("spans"), empty).alias("spans"),
-        "title_spans",
-        "price_spans",
-        "location_spans",
-    )
-    keep = ["crawl_id", "page_no", "pos", "link", "found", "status", "has_html"]
-    return listing_fields(filled, keep, id_source="link")
+        "has_html",
+        *SPAN_COLUMNS,
+    ).select("crawl_id", F.col("_o.page_no").alias("page_no"), F.col("_o.pos").alias("pos"), "link", "found", "status", "has_html", *SPAN_COLUMNS)
+    out_keep = ["crawl_id", "page_no", "pos", "link", "found", "status", "has_html"]
+    return listing_fields(unfolded, out_keep, id_source="link")
