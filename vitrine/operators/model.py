@@ -74,7 +74,7 @@ def rent_pipeline(seed: int = 7) -> Pipeline:
         outputCol="features",
     )
     gbt = GBTRegressor(
-        featuresCol="features", labelCol="label", maxDepth=4, maxIter=100, stepSize=0.05,
+        featuresCol="features", labelCol="label", maxDepth=4, maxIter=40, stepSize=0.12,
         subsamplingRate=0.8, minInstancesPerNode=3, seed=seed,
     )
     return Pipeline(stages=[imputer, *indexers, encoder, assembler, gbt])
