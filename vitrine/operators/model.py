@@ -73,9 +73,11 @@ def rent_pipeline(seed: int = 7) -> Pipeline:
         inputCols=[f"{c}_filled" for c in NUMERIC] + [f"{c}_missing" for c in NUMERIC] + ["uses_offset"] + [f"{c}_vec" for c in CATEGORICAL],
         outputCol="features",
     )
+    # Small leaves and no row subsampling: stable on a few hundred listings and independent of
+    # how the rows happen to be partitioned.
     gbt = GBTRegressor(
-        featuresCol="features", labelCol="label", maxDepth=4, maxIter=40, stepSize=0.12,
-        subsamplingRate=0.8, minInstancesPerNode=3, seed=seed,
+        featuresCol="features", labelCol="label", maxDepth=4, maxIter=60, stepSize=0.1,
+        subsamplingRate=1.0, minInstancesPerNode=4, seed=seed,
     )
     return Pipeline(stages=[imputer, *indexers, encoder, assembler, gbt])
 
