@@ -129,3 +129,32 @@ def rent_model(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = _persist(S.silver_listings(_bronze(spark, data_dir)), spark, "rent_model_silver")
     model = M.train_rent_model(silver, f"{work}/model")
     return M.score_rent_model(model, silver)
+
+
+# DuckDB statements over a view named ``bronze_listings``.
+CURRENT_LISTINGS_SQL = "SELECT DISTINCT * FROM bronze_listings"
+
+DUPLICATE_KEY_REPORT_SQL = """
+WITH keyed AS (SELECT * FROM bronze_listings WHERE cod_anuncio IS NOT NULL),
+     counts AS (SELECT cod_anuncio, count(*) AS n_rows FROM keyed GROUP BY cod_anuncio HAVING count(*) > 1),
+     kinds AS (SELECT cod_anuncio, count(*) AS n_distinct_rows FROM (SELECT DISTINCT * FROM keyed) GROUP BY cod_anuncio)
+SELECT c.cod_anuncio, c.n_rows, k.n_distinct_rows FROM counts AS c JOIN kinds AS k USING (cod_anuncio)
+"""
+
+PARSE_MONEY_SQL = """
+WITH t AS (
+    SELECT cod_anuncio, ingestion_time,
+           regexp_replace(aluguel, '^\\s+|\\s+$', '', 'g') AS a,
+           regexp_replace(condominio, '^\\s+|\\s+$', '', 'g') AS c,
+           regexp_replace(iptu, '^\\s+|\\s+$', '', 'g') AS i
+    FROM bronze_listings
+)
+SELECT cod_anuncio, ingestion_time,
+       CASE WHEN regexp_full_match(a, 'R\\$\\s*[0-9]{1,3}(\\.[0-9]{3})*(,[0-9]{1,2})?')
+            THEN CAST(replace(replace(regexp_replace(a, 'R\\$\\s*', ''), '.', ''), ',', '.') AS DECIMAL(12,2)) END AS rent,
+       CASE WHEN regexp_full_match(c, 'R\\$\\s*[0-9]{1,3}(\\.[0-9]{3})*(,[0-9]{1,2})?')
+            THEN CAST(replace(replace(regexp_replace(c, 'R\\$\\s*', ''), '.', ''), ',', '.') AS DECIMAL(12,2)) END AS condo_fee,
+       CASE WHEN regexp_full_match(i, 'R\\$\\s*[0-9]{1,3}(\\.[0-9]{3})*(,[0-9]{1,2})?')
+            THEN CAST(replace(replace(regexp_replace(i, 'R\\$\\s*', ''), '.', ''), ',', '.') AS DECIMAL(12,2)) END AS property_tax
+FROM t
+"""

@@ -135,3 +135,13 @@ def search_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     kept_crawls = crawls.filter(F.col("pages_kept"))
     kept_pages = P.until_empty_page(P.index_page_links(L.kept_crawl_pages(crawls, index_pages)))
     return Q.search_depth(kept_crawls, kept_pages)
+
+
+# DuckDB statement of page_urls over a view named ``searches``.
+PAGE_URLS_SQL = """
+SELECT s.search_id,
+       CAST(g.page_no AS INTEGER) AS page_no,
+       s.base_url || '&o=' || CAST(g.page_no AS VARCHAR) AS url
+FROM searches AS s,
+     LATERAL (SELECT generate_series AS page_no FROM generate_series(1, s.max_pages)) AS g
+"""

@@ -123,3 +123,54 @@ def listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     location = f"{new_run_dir(spark, 'listing_versions')}/history"
     versions.write.parquet(location)
     return spark.read.parquet(location)
+
+
+# DuckDB statements over a view named ``landing_lines`` (and ``crawls``). A line is a record when
+# it is one JSON object; prices come from the object at key precos.
+_RECORDS_CTE = """
+WITH parsed AS (
+    SELECT file_name, line_no, line,
+           CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS is_record
+    FROM landing_lines
+),
+records AS (
+    SELECT file_name, line_no, line, is_record,
+           CASE WHEN is_record THEN json_extract_string(line, '$.cod_anuncio') END AS cod_anuncio,
+           CASE WHEN is_record AND json_type(line, '$.precos') = 'OBJECT'
+                THEN json_extract_string(line, '$.precos.Aluguel') END AS aluguel,
+           CASE WHEN is_record AND json_type(line, '$.precos') = 'OBJECT'
+                THEN json_extract_string(line, '$.precos."Condomínio"') END AS condominio,
+           CASE WHEN is_record AND json_type(line, '$.precos') = 'OBJECT'
+                THEN json_extract_string(line, '$.precos.IPTU') END AS iptu,
+           CASE WHEN is_record THEN coalesce(json_type(line, '$.cod_anuncio'), 'NULL') END AS key_type
+    FROM parsed
+)
+"""
+
+JSON_FIELDS_SQL = _RECORDS_CTE + """
+SELECT file_name, line_no, cod_anuncio, aluguel, condominio, iptu FROM records
+"""
+
+LANDING_QUARANTINE_SQL = _RECORDS_CTE + """
+SELECT file_name, line_no, CASE WHEN NOT is_record THEN 'malformed' ELSE 'no_key' END AS reason
+FROM records
+WHERE NOT is_record OR key_type <> 'VARCHAR'
+"""
+
+LISTING_SIGHTINGS_SQL = _RECORDS_CTE + """
+, ranked AS (
+    SELECT r.cod_anuncio, c.crawl_id, c.search_id, c.finished_at AS seen_at, r.aluguel,
+           row_number() OVER (PARTITION BY r.cod_anuncio, c.crawl_id ORDER BY r.line_no DESC) AS pick,
+           count(*) OVER (PARTITION BY r.cod_anuncio, c.crawl_id) AS n_lines
+    FROM records AS r JOIN crawls AS c ON c.landing_file = r.file_name
+    WHERE r.is_record AND r.cod_anuncio IS NOT NULL
+)
+SELECT cod_anuncio, crawl_id, search_id, seen_at, aluguel, n_lines FROM ranked WHERE pick = 1
+"""
+
+LISTING_LIFETIME_SQL = """
+WITH s AS (""" + LISTING_SIGHTINGS_SQL + """)
+SELECT cod_anuncio, min(seen_at) AS first_seen, max(seen_at) AS last_seen, count(*) AS n_crawls,
+       CAST(floor(date_diff('microsecond', min(seen_at), max(seen_at)) / 86400000000.0) AS INTEGER) AS days_listed
+FROM s GROUP BY cod_anuncio
+"""
