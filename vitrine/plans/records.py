@@ -15,7 +15,7 @@ from vitrine.operators.transform import apply_sql, bronze_listing_sql, stamp, wi
 from vitrine.schemas import BRONZE_COLUMNS, RECORD_FIELDS
 from vitrine.session import new_run_dir, new_table_name
 from vitrine.sources.landing import lines_top_level_fields, parse_landed_lines, save_schema
-from vitrine.sources.tables import read_table, replace_table_data
+from vitrine.sources.tables import create_bucketed_table, merge_into_bucketed, read_table
 
 SCAN_COLUMNS = ["file_name", *RECORD_FIELDS, "link", "corrupt_record"]
 
@@ -59,14 +59,16 @@ def dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_delivery(spark: SparkSession, data_dir: str, instant: dt.datetime | None = None) -> DataFrame:
     """Merge the deduplicated landed records, flattened and stamped, into a copy of the bronze
-    table by listing id, persist it by version swap, and return the table."""
+    table by listing id; only the key buckets the delivery touches are rewritten."""
     work = new_run_dir(spark, "upsert")
     table = new_table_name("bronze_listings")
-    target = replace_table_data(read_table(spark, data_dir, "bronze_listings").select(*BRONZE_COLUMNS), table, f"{work}/table")
+    root = f"{work}/table"
+    create_bucketed_table(read_table(spark, data_dir, "bronze_listings").select(*BRONZE_COLUMNS), table, root, "cod_anuncio")
     recs = landed_records(spark, data_dir)
-    source = stamp(apply_sql(dedup_by_key(recs, ["cod_anuncio"], newest_file_first()).select(*RECORD_FIELDS), bronze_listing_sql()), instant)
-    merged = upsert(target, source.select(*BRONZE_COLUMNS), "cod_anuncio")
-    return replace_table_data(merged, table, f"{work}/table")
+    deduped = dedup_by_key(recs, ["cod_anuncio"], newest_file_first()).select(*RECORD_FIELDS)
+    source = stamp(apply_sql(deduped, bronze_listing_sql()), instant).select(*BRONZE_COLUMNS)
+    merged = merge_into_bucketed(spark, table, root, source, "cod_anuncio", lambda target, src: upsert(target, src, "cod_anuncio"))
+    return merged.select(*BRONZE_COLUMNS)
 
 
 def json_schema_infer(spark: SparkSession, data_dir: str, schema_location: str | None = None) -> DataFrame:
@@ -84,8 +86,18 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed lines that cannot become a keyed bronze row, with the reason."""
-    return Q.landing_quarantine(read_table(spark, data_dir, "landing_lines"))
+    """Set aside landed lines that cannot become a keyed bronze row; load only the good ones.
+
+    Bad lines are written, with their reason, to a quarantine table; good lines go through the
+    bronze transform into a bronze table beside it. Returns the quarantine table.
+    """
+    work = new_run_dir(spark, "landing_quarantine")
+    good, bad = Q.split_quarantine(read_table(spark, data_dir, "landing_lines"))
+    bad.write.parquet(f"{work}/quarantine")
+    records = parse_landed_lines(good).select(*RECORD_FIELDS)
+    rows = stamp(apply_sql(records, bronze_listing_sql())).select(*BRONZE_COLUMNS)
+    create_bucketed_table(rows, new_table_name("bronze_listings"), f"{work}/bronze", "cod_anuncio")
+    return spark.read.parquet(f"{work}/quarantine")
 
 
 def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:

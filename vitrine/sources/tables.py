@@ -51,3 +51,73 @@ def replace_table_data(df: DataFrame, name: str, table_root: str) -> DataFrame:
     """Persist ``df`` as the new contents of ``name`` by version swap; safe when ``df`` reads ``name``."""
     location = write_version(df, table_root)
     return point_table_at(df.sparkSession, name, location)
+
+
+# Key-hash buckets: a delivery rewrites only the buckets its keys fall in.
+BUCKET_COL = "key_bucket"
+DEFAULT_BUCKETS = 64
+
+
+def key_bucket(key, buckets: int = DEFAULT_BUCKETS):
+    """Bucket of a key: ``pmod(xxhash64(key), buckets)`` (null keys share one bucket)."""
+    from pyspark.sql import functions as F
+
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _write_buckets(df: DataFrame, table_root: str) -> str:
+    location = f"{table_root.rstrip('/')}/v-{uuid.uuid4().hex}"
+    # Rebalancing by bucket lets adaptive execution split a bucket that holds a hot key into
+    # several files and merge small ones, instead of one task per bucket.
+    df.hint("rebalance", BUCKET_COL).write.mode("errorifexists").partitionBy(BUCKET_COL).parquet(location)
+    return location
+
+
+def create_bucketed_table(df: DataFrame, name: str, table_root: str, key: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Create or replace ``name`` from ``df``, partitioned by the key's hash bucket."""
+    spark = df.sparkSession
+    rows = df.withColumn(BUCKET_COL, key_bucket(df[key], buckets))
+    location = _write_buckets(rows, table_root)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({BUCKET_COL}) LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('vitrine.buckets' = '{buckets}')")
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    return spark.table(name)
+
+
+def table_buckets(spark: SparkSession, name: str) -> int:
+    for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect():
+        if row["key"] == "vitrine.buckets":
+            return int(row["value"])
+    return DEFAULT_BUCKETS
+
+
+def merge_into_bucketed(spark: SparkSession, name: str, table_root: str, source: DataFrame, key: str, merge) -> DataFrame:
+    """Merge ``source`` into the bucketed table ``name``, rewriting only the touched buckets.
+
+    ``merge(target_part, source)`` returns the new content of the touched buckets. The buckets a
+    delivery touches are at most the bucket count, so their list is gathered on the driver; the
+    target is read with partition pruning, the result written to a fresh folder, and each touched
+    partition is pointed at its new folder. Untouched buckets are neither read nor written.
+    """
+    from pyspark.sql import functions as F
+
+    buckets = table_buckets(spark, name)
+    src = source.withColumn(BUCKET_COL, key_bucket(source[key], buckets))
+    touched = sorted(r[0] for r in src.select(BUCKET_COL).distinct().collect())
+    if not touched:
+        return spark.table(name)
+    target = spark.table(name).filter(F.col(BUCKET_COL).isin(touched))
+    merged = merge(target, src.select(*target.columns))
+    location = _write_buckets(merged.select(*target.columns), table_root)
+    existing = {int(p.split("=", 1)[1]) for (p,) in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    added = [b for b in touched if b not in existing]
+    for b in touched:
+        if b in existing:
+            spark.sql(f"ALTER TABLE {name} PARTITION ({BUCKET_COL}={b}) SET LOCATION '{location}/{BUCKET_COL}={b}'")
+    if added:
+        parts = " ".join(f"PARTITION ({BUCKET_COL}={b}) LOCATION '{location}/{BUCKET_COL}={b}'" for b in added)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {parts}")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
