@@ -7,14 +7,13 @@ stop) and sinks that tolerate a replayed micro-batch:
   log makes each file's rows appear exactly once however often the job is restarted;
 * :func:`announce_new_listings` appends ids not yet announced (an anti-join against the output
   makes a replay harmless);
-* :func:`rent_alerts` keeps the last known rent per listing in a state table that it swaps after
-  each batch, together with the batch it has applied, so a replay neither repeats nor misses alerts.
+* :func:`rent_alerts` keeps the last known rent per listing in a state table bucketed by listing
+  id; a batch rewrites only the buckets it touches and records itself on the table, so a replay
+  neither repeats nor misses alerts.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +21,9 @@ from pyspark.sql import types as T
 from vitrine.functions.json import price_strings
 from vitrine.schemas import RAW_RECORD_SCHEMA
 from vitrine.sources.landing import stream_landing
+from vitrine.sources.tables import BUCKET_COL, create_bucketed_table, merge_into_bucketed
+
+APPLIED_PROPERTY = "vitrine.stream.applied"
 
 
 def _drain(writer, checkpoint: str) -> None:
@@ -71,7 +73,6 @@ def announce_new_listings(spark: SparkSession, root: str, known_keys: DataFrame,
 
 
 ALERT_SCHEMA = "cod_anuncio string, file_name string, old_aluguel string, new_aluguel string"
-STATE_SCHEMA = "cod_anuncio string, aluguel string, applied string"
 
 
 def initial_rents(bronze: DataFrame) -> DataFrame:
@@ -117,44 +118,46 @@ def rent_sequence_alerts(sightings: DataFrame, known: DataFrame) -> tuple[DataFr
     return alerts, latest
 
 
-def rent_alerts(spark: SparkSession, root: str, bronze: DataFrame, state_dir: str, output: str, checkpoint: str) -> DataFrame:
-    """Alert whenever a listing's rent in a newly landed file differs from the last one known.
-
-    The known rents start from ``bronze`` and live in versioned Parquet folders under
-    ``state_dir``; ``<state_dir>/CURRENT`` names the version in use and the batch it reflects.
-    """
-    pointer = f"{state_dir.rstrip('/')}/CURRENT"
+def _applied(spark: SparkSession, table: str) -> str | None:
+    for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect():
+        if row["key"] == APPLIED_PROPERTY:
+            return row["value"]
+    return None
 
-    def current_state(session: SparkSession) -> tuple[str | None, str | None]:
-        try:
-            row = session.read.text(pointer).collect()[0]["value"]
-        except Exception:
-            # No state saved yet.
-            return None, None
-        location, applied = row.split("\t")
-        return location, applied
 
-    def save_state(session: SparkSession, state: DataFrame, applied: str) -> None:
-        location = f"{state_dir.rstrip('/')}/v-{uuid.uuid4().hex}"
-        state.write.parquet(location)
-        session.createDataFrame([(f"{location}\t{applied}",)], "value string").coalesce(1).write.mode("overwrite").text(pointer)
+def rent_alerts(spark: SparkSession, root: str, bronze: DataFrame, state_table: str, state_root: str, output: str, checkpoint: str) -> DataFrame:
+    """Alert whenever a listing's rent in a newly landed file differs from the last one known.
 
-    if current_state(spark)[0] is None:
-        save_state(spark, initial_rents(bronze), "init")
+    The known rents start from ``bronze`` and live in the catalog table ``state_table`` (data
+    under ``state_root``), bucketed by listing id.
+    """
+    if not spark.catalog.tableExists(state_table):
+        create_bucketed_table(initial_rents(bronze), state_table, state_root, "cod_anuncio")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         marker = f"{checkpoint}#{batch_id}"
-        location, applied = current_state(session)
-        if applied == marker:
+        if _applied(session, state_table) == marker:
             return
-        known = session.read.parquet(location)
-        alerts, latest = rent_sequence_alerts(last_line_per_file(batch), known)
+        sightings = last_line_per_file(batch)
+        state = session.table(state_table)
+        known = state.join(sightings.select("cod_anuncio").distinct(), "cod_anuncio", "left_semi").select("cod_anuncio", "aluguel")
+        alerts, latest = rent_sequence_alerts(sightings, known)
         done = _output_or_empty(session, output, ALERT_SCHEMA).select("cod_anuncio", "file_name")
         alerts.join(done, ["cod_anuncio", "file_name"], "left_anti").write.mode("append").parquet(output)
-        untouched = known.join(latest.select("cod_anuncio"), "cod_anuncio", "left_anti")
-        save_state(session, untouched.unionByName(latest), marker)
+
+        def replace(target: DataFrame, src: DataFrame) -> DataFrame:
+            kept = target.join(src.select("cod_anuncio"), "cod_anuncio", "left_anti")
+            return kept.unionByName(src)
+
+        merge_into_bucketed(session, state_table, state_root, latest, "cod_anuncio", replace)
+        session.sql(f"ALTER TABLE {state_table} SET TBLPROPERTIES ('{APPLIED_PROPERTY}' = '{marker}')")
 
     stream = stream_landing(spark, root, with_block_start=True)
     _drain(stream.writeStream.foreachBatch(apply), checkpoint)
     return _output_or_empty(spark, output, ALERT_SCHEMA)
+
+
+def known_rents(spark: SparkSession, state_table: str) -> DataFrame:
+    """The state table's known rent per listing (without its bucket column)."""
+    return spark.table(state_table).drop(BUCKET_COL)
