@@ -22,9 +22,11 @@ Two scans are exposed as pandas UDFs:
 from __future__ import annotations
 
 import re
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -220,3 +222,8 @@ def card_links_udf(html: Column, class_token: str = CARD_LINK_CLASS) -> Column:
     """Array of card-link ``href`` values of a result page (``[]`` for a null page)."""
     udf = _DEFAULT_LINK_UDF if class_token == CARD_LINK_CLASS else _make_link_udf(class_token)
     return udf(html)
+
+
+# The scans run on executors, which need not have this package installed: ship this module's
+# functions with the job instead of importing them there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
