@@ -1,6 +1,5 @@
 """Dedup by key, distinct rows and the keyed upsert."""
 
-from pyspark.sql import functions as F
 
 from vitrine.operators.merge import dedup_by_key, distinct_rows, newest_file_first, upsert
 

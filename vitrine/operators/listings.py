@@ -91,12 +91,6 @@ def kept_links(crawls: DataFrame, index_pages: DataFrame) -> DataFrame:
     return card_links(kept_pages)
 
 
-def chosen_detail_pages(crawls: DataFrame, detail_pages: DataFrame) -> DataFrame:
-    """Latest stored copy of each ``(crawl_id, url)`` among kept crawls (ties: greatest HTML)."""
-    pages = kept_crawl_pages(crawls, detail_pages.select("crawl_id", "url", "fetched_at", "status", "html"))
-    return latest_per_key(pages, ["crawl_id", "url"])
-
-
 def pages_to_records(crawls: DataFrame, index_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """One typed record per kept card link, its fields from the link's chosen detail page.
 

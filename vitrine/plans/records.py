@@ -14,7 +14,7 @@ from vitrine.operators.merge import dedup_by_key, newest_file_first, upsert
 from vitrine.operators.transform import apply_sql, bronze_listing_sql, stamp, with_local_time
 from vitrine.schemas import BRONZE_COLUMNS, RECORD_FIELDS
 from vitrine.session import new_run_dir, new_table_name
-from vitrine.sources.landing import lines_top_level_fields, parse_landed_lines, save_schema
+from vitrine.sources.landing import keep_schema, lines_top_level_fields, parse_landed_lines
 from vitrine.sources.tables import create_bucketed_table, merge_into_bucketed, read_table
 
 SCAN_COLUMNS = ["file_name", *RECORD_FIELDS, "link", "corrupt_record"]
@@ -72,12 +72,16 @@ def upsert_delivery(spark: SparkSession, data_dir: str, instant: dt.datetime | N
 
 
 def json_schema_infer(spark: SparkSession, data_dir: str, schema_location: str | None = None) -> DataFrame:
-    """Top-level keys of the landed records, all widened to string; the schema is saved for reuse."""
+    """Top-level keys of the landed records, all widened to string, kept at a schema location.
+
+    The first run derives and saves the schema; later runs with the same location reuse it.
+    Returns the kept schema as ``field_name, data_type`` rows.
+    """
     lines = read_table(spark, data_dir, "landing_lines")
-    fields = lines_top_level_fields(lines, "line")
     location = schema_location or f"{new_run_dir(spark, 'json_schema_infer')}/schema"
-    save_schema(spark, fields, location)
-    return fields
+    schema = keep_schema(spark, lines_top_level_fields(lines, "line"), location)
+    rows = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    return spark.createDataFrame(rows, "field_name string, data_type string")
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

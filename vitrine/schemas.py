@@ -28,7 +28,6 @@ RAW_RECORD_SCHEMA = T.StructType(
 )
 
 STRING_ARRAY = T.ArrayType(T.StringType())
-STRING_MAP = T.MapType(T.StringType(), T.StringType())
 
 FLATTENED_COLUMNS = [
     "aluguel",
@@ -40,23 +39,3 @@ FLATTENED_COLUMNS = [
 ]
 
 BRONZE_COLUMNS = RECORD_FIELDS + FLATTENED_COLUMNS + ["ingestion_time"]
-
-BRONZE_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in RECORD_FIELDS]
-    + [T.StructField(name, T.StringType()) for name in ("aluguel", "condominio", "iptu")]
-    + [T.StructField(name, STRING_ARRAY) for name in ("array_carac_cond", "array_carac_imovel", "array_endereco")]
-    + [T.StructField("ingestion_time", T.TimestampType())]
-)
-
-# Extracted listing record, typed (before rendering to the landed text form).
-LISTING_COLUMNS = [
-    "cod_anuncio",
-    "titulo",
-    "descricao",
-    "precos",
-    "endereco",
-    "carac_imovel",
-    "carac_cond",
-    "carac_state",
-    "data_anuncio",
-]

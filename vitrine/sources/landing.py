@@ -172,12 +172,21 @@ def load_schema(spark: SparkSession, schema_location: str) -> T.StructType | Non
     return T.StructType.fromJson(json.loads(rows[0]["value"]))
 
 
-def infer_and_keep_schema(spark: SparkSession, root: str, schema_location: str) -> T.StructType:
-    """The landing schema for a stream: reuse the saved one, else derive it once and save it."""
+def keep_schema(spark: SparkSession, fields: DataFrame, schema_location: str) -> T.StructType:
+    """The schema saved at ``schema_location``; derived from ``fields`` and saved on first use.
+
+    Later runs reuse the saved schema without looking at the data again, so a stream's columns do
+    not change when a new file brings a new key.
+    """
     saved = load_schema(spark, schema_location)
     if saved is not None:
         return saved
-    return save_schema(spark, top_level_fields(spark, root), schema_location)
+    return save_schema(spark, fields, schema_location)
+
+
+def infer_and_keep_schema(spark: SparkSession, root: str, schema_location: str) -> T.StructType:
+    """The landing schema for a stream over ``root``: reuse the saved one, else derive and save."""
+    return keep_schema(spark, top_level_fields(spark, root), schema_location)
 
 
 def landed_json_value(typed: Column, sentinel_when_null: bool = True) -> Column:

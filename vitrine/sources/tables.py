@@ -1,8 +1,8 @@
-"""Catalog tables: reading inputs, replacing a table, and swapping in rewritten data.
+"""Catalog tables: reading inputs, replacing a table, and key-bucketed tables for merges.
 
-Tables are external Parquet tables at explicit locations under a shared folder. A rewrite (an
-upsert, say) never overwrites the files it reads: it writes a new version folder and then points
-the table at it, so a failure part-way leaves the previous version intact and readable.
+Tables are external Parquet tables at explicit locations under a shared folder. A merge never
+overwrites the files it reads: it writes the touched buckets to a new folder and then points those
+partitions at it, so a failure part-way leaves the previous files intact and readable.
 """
 
 from __future__ import annotations
@@ -17,11 +17,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    """Whether ``name`` (``table`` or ``database.table``) is in the catalog."""
-    return spark.catalog.tableExists(name)
-
-
 def overwrite_table(df: DataFrame, name: str, location: str) -> DataFrame:
     """Create or replace table ``name`` at ``location`` with ``df``'s rows and schema."""
     spark = df.sparkSession
@@ -30,29 +25,6 @@ def overwrite_table(df: DataFrame, name: str, location: str) -> DataFrame:
     return spark.table(name)
 
 
-def write_version(df: DataFrame, table_root: str) -> str:
-    """Write ``df`` to a fresh version folder below ``table_root``; return the folder."""
-    location = f"{table_root.rstrip('/')}/v-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(location)
-    return location
-
-
-def point_table_at(spark: SparkSession, name: str, location: str, like: DataFrame | None = None) -> DataFrame:
-    """Make table ``name`` read ``location`` (creating the table if needed) and refresh caches."""
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-    else:
-        spark.catalog.createTable(name, path=location, source="parquet")
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
-
-
-def replace_table_data(df: DataFrame, name: str, table_root: str) -> DataFrame:
-    """Persist ``df`` as the new contents of ``name`` by version swap; safe when ``df`` reads ``name``."""
-    location = write_version(df, table_root)
-    return point_table_at(df.sparkSession, name, location)
-
-
 # Key-hash buckets: a delivery rewrites only the buckets its keys fall in.
 BUCKET_COL = "key_bucket"
 DEFAULT_BUCKETS = 64
