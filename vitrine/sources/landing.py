@@ -218,30 +218,40 @@ def run_folder(root: str, run_col: str, run_name: str) -> str:
     return f"{root.rstrip('/')}/{run_col}={run_name}"
 
 
-def set_run_times(spark: SparkSession, root: str, run_times: list[tuple[str, object]], run_col: str = "run_dir") -> int:
+def set_run_times(
+    spark: SparkSession, root: str, run_times: list[tuple[str, object]], run_col: str = "run_dir", threads: int = 16
+) -> int:
     """Give the files of each landed run a modification time (e.g. the crawl's finish time).
 
     Streams take files oldest first, so this makes a replay of historical crawls process them in
-    crawl order. It touches file metadata only (one call per file, one list per run); filesystems
-    without settable times (some object stores) keep their write times. Returns files updated.
+    crawl order. It touches file metadata only (one list per run, one call per file), spread over
+    a pool of threads; filesystems without settable times (some object stores) keep their write
+    times. Returns the number of files updated.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    updated = 0
-    for run_name, when in run_times:
+
+    def stamp_run(item) -> int:
+        run_name, when = item
         if when is None:
-            continue
+            return 0
         millis = int(when.timestamp() * 1000)
         folder = jvm.org.apache.hadoop.fs.Path(run_folder(root, run_col, run_name))
         fs = folder.getFileSystem(conf)
         if not fs.exists(folder):
-            continue
+            return 0
+        done = 0
         for status in fs.listStatus(folder):
             if status.isFile():
                 try:
                     fs.setTimes(status.getPath(), millis, -1)
-                    updated += 1
+                    done += 1
                 except Exception:
                     # The filesystem cannot set times; the file keeps its write time.
-                    return updated
-    return updated
+                    return done
+        return done
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        return sum(pool.map(stamp_run, run_times))
