@@ -72,19 +72,19 @@ def test_capture_announce_and_alerts(spark):
     land(root, "a.jsonl", [record("1", "R$ 1"), record("1", "R$ 5"), record("3", "R$ 3"), '{"cod_anuncio": "9"'], age_days=2)
     captured = A.capture_landing(spark, root, f"{work}/cap", f"{work}/cp1")
     assert captured.count() == 4 and captured.filter("corrupt_record is not null").count() == 1
-    new = A.announce_new_listings(spark, root, bronze, f"{work}/new", f"{work}/cp2")
-    state = new_table_name("known_rents")
-    alerts = A.rent_alerts(spark, root, bronze, state, f"{work}/state", f"{work}/alerts", f"{work}/cp3")
+    announced, state, alert_table = new_table_name("announced"), new_table_name("known_rents"), new_table_name("alerts")
+    new = A.announce_new_listings(spark, root, bronze, announced, f"{work}/new", f"{work}/cp2")
+    alerts = A.rent_alerts(spark, root, bronze, state, alert_table, f"{work}/tables", f"{work}/cp3")
     assert {r.cod_anuncio for r in new.collect()} == {"3"}
     assert {tuple(r) for r in alerts.collect()} == {("1", "raw/a.jsonl", "R$ 1", "R$ 5")}
 
     land(root, "b.jsonl", [record("3", "R$ 4"), record("2", None), record("4", "R$ 1")], age_days=1)
     assert A.capture_landing(spark, root, f"{work}/cap", f"{work}/cp1").count() == 7
-    new = A.announce_new_listings(spark, root, bronze, f"{work}/new", f"{work}/cp2")
-    alerts = A.rent_alerts(spark, root, bronze, state, f"{work}/state", f"{work}/alerts", f"{work}/cp3")
+    new = A.announce_new_listings(spark, root, bronze, announced, f"{work}/new", f"{work}/cp2")
+    alerts = A.rent_alerts(spark, root, bronze, state, alert_table, f"{work}/tables", f"{work}/cp3")
     assert sorted(r.cod_anuncio for r in new.collect()) == ["3", "4"]
     assert {tuple(r) for r in alerts.collect()} == {("1", "raw/a.jsonl", "R$ 1", "R$ 5"), ("3", "raw/b.jsonl", "R$ 3", "R$ 4")}
     # A rerun with nothing new changes nothing.
-    assert A.rent_alerts(spark, root, bronze, state, f"{work}/state", f"{work}/alerts", f"{work}/cp3").count() == 2
+    assert A.rent_alerts(spark, root, bronze, state, alert_table, f"{work}/tables", f"{work}/cp3").count() == 2
     known = {r.cod_anuncio: r.aluguel for r in A.known_rents(spark, state).collect()}
     assert known == {"1": "R$ 5", "2": None, "3": "R$ 4", "4": "R$ 1"}

@@ -93,3 +93,24 @@ def merge_into_bucketed(spark: SparkSession, name: str, table_root: str, source:
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {parts}")
     spark.catalog.refreshTable(name)
     return spark.table(name)
+
+
+def append_new(spark: SparkSession, name: str, rows: DataFrame, key: str, identity: list[str]) -> DataFrame:
+    """Append the rows of ``rows`` whose ``identity`` columns are not yet in the bucketed table.
+
+    Only the buckets the rows fall in are read for the check, and new rows are appended into
+    those partitions; nothing is rewritten. Repeating the same append adds nothing, so a replayed
+    micro-batch is harmless.
+    """
+    from pyspark.sql import functions as F
+
+    buckets = table_buckets(spark, name)
+    staged = rows.withColumn(BUCKET_COL, key_bucket(rows[key], buckets))
+    touched = sorted(r[0] for r in staged.select(BUCKET_COL).distinct().collect())
+    if not touched:
+        return spark.table(name)
+    present = spark.table(name).filter(F.col(BUCKET_COL).isin(touched)).select(*identity)
+    fresh = staged.join(present, identity, "left_anti")
+    fresh.select(*spark.table(name).columns).write.insertInto(name)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)

@@ -5,8 +5,8 @@ stop) and sinks that tolerate a replayed micro-batch:
 
 * :func:`capture_landing` appends rows to a Parquet folder through the file sink, whose commit
   log makes each file's rows appear exactly once however often the job is restarted;
-* :func:`announce_new_listings` appends ids not yet announced (an anti-join against the output
-  makes a replay harmless);
+* :func:`announce_new_listings` appends ids not yet announced to a table bucketed by id (the
+  check reads only the buckets a batch touches, so a replay is harmless and cheap);
 * :func:`rent_alerts` keeps the last known rent per listing in a state table bucketed by listing
   id; a batch rewrites only the buckets it touches and records itself on the table, so a replay
   neither repeats nor misses alerts.
@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from vitrine.functions.json import price_strings
 from vitrine.schemas import RAW_RECORD_SCHEMA
 from vitrine.sources.landing import stream_landing
-from vitrine.sources.tables import BUCKET_COL, create_bucketed_table, merge_into_bucketed
+from vitrine.sources.tables import BUCKET_COL, append_new, create_bucketed_table, merge_into_bucketed
 
 APPLIED_PROPERTY = "vitrine.stream.applied"
 
@@ -38,26 +38,24 @@ def capture_landing(spark: SparkSession, root: str, output: str, checkpoint: str
     return spark.read.parquet(output)
 
 
-def _output_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        # Nothing written yet.
-        return spark.createDataFrame([], schema)
+ANNOUNCEMENT_SCHEMA = "cod_anuncio string, first_file string, first_modified_at timestamp"
 
 
-ANNOUNCEMENT_SCHEMA = "cod_anuncio string, first_file string, first_modified_at timestamp"
+def _empty_table(spark: SparkSession, name: str, root: str, schema: str, key: str) -> None:
+    if not spark.catalog.tableExists(name):
+        create_bucketed_table(spark.createDataFrame([], schema), name, root, key)
 
 
-def announce_new_listings(spark: SparkSession, root: str, known_keys: DataFrame, output: str, checkpoint: str) -> DataFrame:
+def announce_new_listings(spark: SparkSession, root: str, known_keys: DataFrame, table: str, table_root: str, checkpoint: str) -> DataFrame:
     """Announce, once, each listing id of well-formed landed lines that ``known_keys`` lacks.
 
-    The first file holding the id (by modification time, then name) is recorded with it.
+    The first file holding the id (by modification time, then name) is recorded with it in the
+    catalog table ``table`` (data under ``table_root``), bucketed by id.
     """
     known = known_keys.select("cod_anuncio").filter(F.col("cod_anuncio").isNotNull()).distinct()
+    _empty_table(spark, table, table_root, ANNOUNCEMENT_SCHEMA, "cod_anuncio")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         firsts = (
             batch.filter(F.col("corrupt_record").isNull() & F.col("cod_anuncio").isNotNull())
             .groupBy("cod_anuncio")
@@ -65,11 +63,10 @@ def announce_new_listings(spark: SparkSession, root: str, known_keys: DataFrame,
             .select("cod_anuncio", F.col("_first.file_name").alias("first_file"), F.col("_first.modified_at").alias("first_modified_at"))
         )
         fresh = firsts.join(known, "cod_anuncio", "left_anti")
-        done = _output_or_empty(session, output, ANNOUNCEMENT_SCHEMA).select("cod_anuncio")
-        fresh.join(done, "cod_anuncio", "left_anti").write.mode("append").parquet(output)
+        append_new(batch.sparkSession, table, fresh, "cod_anuncio", ["cod_anuncio"])
 
     _drain(stream_landing(spark, root).writeStream.foreachBatch(apply), checkpoint)
-    return _output_or_empty(spark, output, ANNOUNCEMENT_SCHEMA)
+    return spark.table(table).drop(BUCKET_COL)
 
 
 ALERT_SCHEMA = "cod_anuncio string, file_name string, old_aluguel string, new_aluguel string"
@@ -125,14 +122,15 @@ def _applied(spark: SparkSession, table: str) -> str | None:
     return None
 
 
-def rent_alerts(spark: SparkSession, root: str, bronze: DataFrame, state_table: str, state_root: str, output: str, checkpoint: str) -> DataFrame:
+def rent_alerts(spark: SparkSession, root: str, bronze: DataFrame, state_table: str, alerts_table: str, tables_root: str, checkpoint: str) -> DataFrame:
     """Alert whenever a listing's rent in a newly landed file differs from the last one known.
 
-    The known rents start from ``bronze`` and live in the catalog table ``state_table`` (data
-    under ``state_root``), bucketed by listing id.
+    The known rents start from ``bronze`` and live in the catalog table ``state_table``; alerts go
+    to ``alerts_table``. Both are bucketed by listing id, with data under ``tables_root``.
     """
     if not spark.catalog.tableExists(state_table):
-        create_bucketed_table(initial_rents(bronze), state_table, state_root, "cod_anuncio")
+        create_bucketed_table(initial_rents(bronze), state_table, f"{tables_root}/state", "cod_anuncio")
+    _empty_table(spark, alerts_table, f"{tables_root}/alerts", ALERT_SCHEMA, "cod_anuncio")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -143,19 +141,18 @@ def rent_alerts(spark: SparkSession, root: str, bronze: DataFrame, state_table:
         state = session.table(state_table)
         known = state.join(sightings.select("cod_anuncio").distinct(), "cod_anuncio", "left_semi").select("cod_anuncio", "aluguel")
         alerts, latest = rent_sequence_alerts(sightings, known)
-        done = _output_or_empty(session, output, ALERT_SCHEMA).select("cod_anuncio", "file_name")
-        alerts.join(done, ["cod_anuncio", "file_name"], "left_anti").write.mode("append").parquet(output)
+        append_new(session, alerts_table, alerts, "cod_anuncio", ["cod_anuncio", "file_name"])
 
         def replace(target: DataFrame, src: DataFrame) -> DataFrame:
             kept = target.join(src.select("cod_anuncio"), "cod_anuncio", "left_anti")
             return kept.unionByName(src)
 
-        merge_into_bucketed(session, state_table, state_root, latest, "cod_anuncio", replace)
+        merge_into_bucketed(session, state_table, f"{tables_root}/state", latest, "cod_anuncio", replace)
         session.sql(f"ALTER TABLE {state_table} SET TBLPROPERTIES ('{APPLIED_PROPERTY}' = '{marker}')")
 
     stream = stream_landing(spark, root, with_block_start=True)
     _drain(stream.writeStream.foreachBatch(apply), checkpoint)
-    return _output_or_empty(spark, output, ALERT_SCHEMA)
+    return spark.table(alerts_table).drop(BUCKET_COL)
 
 
 def known_rents(spark: SparkSession, state_table: str) -> DataFrame:
