@@ -190,3 +190,20 @@ SELECT cod_anuncio, min(seen_at) AS first_seen, max(seen_at) AS last_seen, count
        CAST(floor(date_diff('microsecond', min(seen_at), max(seen_at)) / 86400000000.0) AS INTEGER) AS days_listed
 FROM s GROUP BY cod_anuncio
 """
+
+PRICE_CHANGES_SQL = """
+WITH s AS (""" + LISTING_SIGHTINGS_SQL + """),
+q AS (
+    SELECT *, lag(aluguel) OVER w AS old_aluguel, row_number() OVER w AS n
+    FROM s
+    WINDOW w AS (PARTITION BY cod_anuncio ORDER BY seen_at ASC NULLS LAST, crawl_id)
+)
+SELECT cod_anuncio, crawl_id, seen_at AS changed_at, old_aluguel, aluguel AS new_aluguel
+FROM q WHERE n > 1 AND old_aluguel IS DISTINCT FROM aluguel
+"""
+
+NEW_LISTINGS_DAILY_SQL = """
+WITH l AS (""" + LISTING_LIFETIME_SQL + """)
+SELECT CAST(timezone('America/Sao_Paulo', first_seen) AS DATE) AS day, count(*) AS n_new
+FROM l GROUP BY 1
+"""
