@@ -15,7 +15,7 @@ from vitrine.operators.transform import apply_sql, bronze_listing_sql, stamp, wi
 from vitrine.schemas import BRONZE_COLUMNS, RECORD_FIELDS
 from vitrine.session import new_run_dir, new_table_name
 from vitrine.sources.landing import keep_schema, lines_top_level_fields, parse_landed_lines
-from vitrine.sources.tables import create_bucketed_table, merge_into_bucketed, read_table
+from vitrine.sources.tables import buckets_for, create_bucketed_table, input_bytes, merge_into_bucketed, read_table
 
 SCAN_COLUMNS = ["file_name", *RECORD_FIELDS, "link", "corrupt_record"]
 
@@ -63,7 +63,8 @@ def upsert_delivery(spark: SparkSession, data_dir: str, instant: dt.datetime | N
     work = new_run_dir(spark, "upsert")
     table = new_table_name("bronze_listings")
     root = f"{work}/table"
-    create_bucketed_table(read_table(spark, data_dir, "bronze_listings").select(*BRONZE_COLUMNS), table, root, "cod_anuncio")
+    target = read_table(spark, data_dir, "bronze_listings").select(*BRONZE_COLUMNS)
+    create_bucketed_table(target, table, root, "cod_anuncio", buckets_for(input_bytes(target)))
     recs = landed_records(spark, data_dir)
     deduped = dedup_by_key(recs, ["cod_anuncio"], newest_file_first()).select(*RECORD_FIELDS)
     source = stamp(apply_sql(deduped, bronze_listing_sql()), instant).select(*BRONZE_COLUMNS)
@@ -100,7 +101,7 @@ def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     bad.write.parquet(f"{work}/quarantine")
     records = parse_landed_lines(good).select(*RECORD_FIELDS)
     rows = stamp(apply_sql(records, bronze_listing_sql())).select(*BRONZE_COLUMNS)
-    create_bucketed_table(rows, new_table_name("bronze_listings"), f"{work}/bronze", "cod_anuncio")
+    create_bucketed_table(rows, new_table_name("bronze_listings"), f"{work}/bronze", "cod_anuncio", buckets_for(input_bytes(good)))
     return spark.read.parquet(f"{work}/quarantine")
 
 

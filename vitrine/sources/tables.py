@@ -28,6 +28,34 @@ def overwrite_table(df: DataFrame, name: str, location: str) -> DataFrame:
 # Key-hash buckets: a delivery rewrites only the buckets its keys fall in.
 BUCKET_COL = "key_bucket"
 DEFAULT_BUCKETS = 64
+# Sizing rule for new tables: about this many bytes of input per bucket, a power of two, capped.
+BYTES_PER_BUCKET = 256 << 20
+MAX_BUCKETS = 8192
+
+
+def stored_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files under ``paths`` (a storage metadata call per path)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            total += fs.getContentSummary(path).getLength()
+    return total
+
+
+def buckets_for(size_bytes: int) -> int:
+    """Bucket count for a table of about ``size_bytes``: ~256 MB per bucket, power of two."""
+    wanted = max(1, -(-size_bytes // BYTES_PER_BUCKET))
+    return min(MAX_BUCKETS, 1 << (wanted - 1).bit_length())
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Size of the files a DataFrame reads (0 when it reads none)."""
+    files = df.inputFiles()
+    return stored_bytes(df.sparkSession, files) if files else 0
 
 
 def key_bucket(key, buckets: int = DEFAULT_BUCKETS):

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from vitrine.functions.json import price_strings
 from vitrine.schemas import RAW_RECORD_SCHEMA
 from vitrine.sources.landing import stream_landing
-from vitrine.sources.tables import BUCKET_COL, append_new, create_bucketed_table, merge_into_bucketed
+from vitrine.sources.tables import BUCKET_COL, append_new, buckets_for, create_bucketed_table, input_bytes, merge_into_bucketed
 
 APPLIED_PROPERTY = "vitrine.stream.applied"
 
@@ -41,9 +41,9 @@ def capture_landing(spark: SparkSession, root: str, output: str, checkpoint: str
 ANNOUNCEMENT_SCHEMA = "cod_anuncio string, first_file string, first_modified_at timestamp"
 
 
-def _empty_table(spark: SparkSession, name: str, root: str, schema: str, key: str) -> None:
+def _empty_table(spark: SparkSession, name: str, root: str, schema: str, key: str, buckets: int) -> None:
     if not spark.catalog.tableExists(name):
-        create_bucketed_table(spark.createDataFrame([], schema), name, root, key)
+        create_bucketed_table(spark.createDataFrame([], schema), name, root, key, buckets)
 
 
 def announce_new_listings(spark: SparkSession, root: str, known_keys: DataFrame, table: str, table_root: str, checkpoint: str) -> DataFrame:
@@ -53,7 +53,7 @@ def announce_new_listings(spark: SparkSession, root: str, known_keys: DataFrame,
     catalog table ``table`` (data under ``table_root``), bucketed by id.
     """
     known = known_keys.select("cod_anuncio").filter(F.col("cod_anuncio").isNotNull()).distinct()
-    _empty_table(spark, table, table_root, ANNOUNCEMENT_SCHEMA, "cod_anuncio")
+    _empty_table(spark, table, table_root, ANNOUNCEMENT_SCHEMA, "cod_anuncio", buckets_for(input_bytes(known_keys)))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         firsts = (
@@ -66,6 +66,8 @@ def announce_new_listings(spark: SparkSession, root: str, known_keys: DataFrame,
         append_new(batch.sparkSession, table, fresh, "cod_anuncio", ["cod_anuncio"])
 
     _drain(stream_landing(spark, root).writeStream.foreachBatch(apply), checkpoint)
+    # Batches write through the stream's own session; drop this session's cached file listing.
+    spark.catalog.refreshTable(table)
     return spark.table(table).drop(BUCKET_COL)
 
 
@@ -128,9 +130,10 @@ def rent_alerts(spark: SparkSession, root: str, bronze: DataFrame, state_table:
     The known rents start from ``bronze`` and live in the catalog table ``state_table``; alerts go
     to ``alerts_table``. Both are bucketed by listing id, with data under ``tables_root``.
     """
+    buckets = buckets_for(input_bytes(bronze))
     if not spark.catalog.tableExists(state_table):
-        create_bucketed_table(initial_rents(bronze), state_table, f"{tables_root}/state", "cod_anuncio")
-    _empty_table(spark, alerts_table, f"{tables_root}/alerts", ALERT_SCHEMA, "cod_anuncio")
+        create_bucketed_table(initial_rents(bronze), state_table, f"{tables_root}/state", "cod_anuncio", buckets)
+    _empty_table(spark, alerts_table, f"{tables_root}/alerts", ALERT_SCHEMA, "cod_anuncio", buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -152,9 +155,13 @@ def rent_alerts(spark: SparkSession, root: str, bronze: DataFrame, state_table:
 
     stream = stream_landing(spark, root, with_block_start=True)
     _drain(stream.writeStream.foreachBatch(apply), checkpoint)
+    # Batches write through the stream's own session; drop this session's cached file listings.
+    spark.catalog.refreshTable(alerts_table)
+    spark.catalog.refreshTable(state_table)
     return spark.table(alerts_table).drop(BUCKET_COL)
 
 
 def known_rents(spark: SparkSession, state_table: str) -> DataFrame:
     """The state table's known rent per listing (without its bucket column)."""
+    spark.catalog.refreshTable(state_table)
     return spark.table(state_table).drop(BUCKET_COL)
