@@ -1,4 +1,4 @@
-"""Plain-Python reference computations over the input tables, for comparing job results."""
+"""Plain-Python computations over the input tables, for comparing job results."""
 
 import json
 

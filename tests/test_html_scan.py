@@ -64,7 +64,7 @@ def test_first_container_only():
 
 def test_card_links():
     html = """
-    <a class="olx-adcard__link adcard__link" href="https://ads.example/casa-101">one</a>
+    <a class="card adcard__link" href="https://ads.example/casa-101">one</a>
     <a class="wide adcard__link" href="/apto-102?x=1&amp;y=2">two</a>
     <a class="adcard__link">no href</a>
     <a class="adcard__link" href>empty</a>

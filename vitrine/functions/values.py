@@ -44,8 +44,8 @@ def local_wall_time(instant: Column, zone: str = SITE_ZONE) -> Column:
     return F.convert_timezone(None, F.lit(zone), instant.cast("timestamp_ntz"))
 
 
-def posted_instant(stamp: Column, reference: Column, zone: str = SITE_ZONE) -> Column:
-    """Instant of a yearless ``dd/mm às HH:MM`` stamp, in the local year of ``reference``.
+def posted_instant(stamp: Column, year_from: Column, zone: str = SITE_ZONE) -> Column:
+    """Instant of a yearless ``dd/mm às HH:MM`` stamp, in the local year of ``year_from``.
 
     Null for null, N/A or an impossible date or time (31/02, 24:00, 99/99).
     """
@@ -55,7 +55,7 @@ def posted_instant(stamp: Column, reference: Column, zone: str = SITE_ZONE) -> C
     def part(i):
         return F.regexp_extract(t, POSTED_PARTS_PATTERN, i).try_cast("int")
 
-    year = F.year(local_wall_time(reference, zone))
+    year = F.year(local_wall_time(year_from, zone))
     made = F.try_make_timestamp(year, part(2), part(1), part(3), part(4), F.lit(0), F.lit(zone))
     return F.when(ok, made)
 

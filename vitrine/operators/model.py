@@ -87,7 +87,7 @@ def train_rent_model(silver: DataFrame, model_path: str | None = None) -> Pipeli
     train = model_frame(silver).filter(~is_test_listing(F.col("cod_anuncio")))
     model = rent_pipeline().fit(train)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     return model
 
 

@@ -37,8 +37,8 @@ def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_run_dir(spark, "table_overwrite")
     name = new_table_name("bronze_copy")
     bronze = _bronze(spark, data_dir)
-    overwrite_table(bronze, name, f"{work}/first")
-    return overwrite_table(bronze.select(*RECORD_FIELDS), name, f"{work}/second")
+    overwrite_table(bronze, name, f"{work}/table")
+    return overwrite_table(bronze.select(*RECORD_FIELDS), name, f"{work}/table")
 
 
 def parse_money(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,7 +155,7 @@ def save_schema(spark: SparkSession, fields: DataFrame, schema_location: str) ->
     ordered = [n for n in RECORD_FIELDS if n in names] + [n for n in names if n not in RECORD_FIELDS]
     schema = T.StructType([T.StructField(n, T.StringType()) for n in ordered])
     spark.createDataFrame([(schema.json(),)], "schema_json string").coalesce(1).write.mode(
-        "overwrite"
+        "errorifexists"
     ).text(schema_location)
     return schema
 

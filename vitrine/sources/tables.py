@@ -17,11 +17,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def overwrite_table(df: DataFrame, name: str, location: str) -> DataFrame:
-    """Create or replace table ``name`` at ``location`` with ``df``'s rows and schema."""
+def overwrite_table(df: DataFrame, name: str, table_root: str) -> DataFrame:
+    """Create or replace table ``name`` with ``df``'s rows and schema.
+
+    The rows go to a fresh folder below ``table_root`` and the table is then (re)created over it,
+    so earlier data is replaced in the catalog without deleting any files.
+    """
     spark = df.sparkSession
+    location = f"{table_root.rstrip('/')}/v-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(location)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
+    spark.catalog.createTable(name, path=location, source="parquet")
     return spark.table(name)
 
 
