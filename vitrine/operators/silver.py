@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from vitrine.functions import values as V
 from vitrine.operators.merge import dedup_by_key, record_order
 
-SILVER_COLUMNS = [
-    "cod_anuncio", "titulo", "descricao", "kind", "rent", "condo_fee", "property_tax", "street",
-    "bairro", "area_m2", "rooms", "baths", "parking", "posted_at", "ingestion_time",
-]
-
 
 def money_columns(bronze: DataFrame) -> list:
     return [
