@@ -120,10 +120,11 @@ def parse_landed_lines(lines: DataFrame, schema: T.StructType = RAW_RECORD_SCHEM
         F.col(line_col),
         schema,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
-    ).alias("_rec")
-    return lines.select("*", parsed).select(
-        *[c for c in lines.columns], *[F.col("_rec")[name].alias(name) for name in schema.fieldNames()]
     )
+    # Unfolding the parsed record through a one-element generator keeps it a single parse: a
+    # later filter on its fields (say, well-formed lines only) cannot be pushed below it and
+    # re-parse every line.
+    return lines.select(*lines.columns, F.inline(F.array(parsed)))
 
 
 def top_level_fields(spark: SparkSession, root: str) -> DataFrame:
