@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -30,6 +30,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/vitrine/{job}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, location: str) -> DataFrame:
+    """Write ``df`` once to ``location`` and read it back: reused inputs are computed once and
+    their lineage is cut."""
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
 def allow_colons_in_local_names(spark: SparkSession) -> None:
     """Let the local filesystem open files whose names hold colons.
 
