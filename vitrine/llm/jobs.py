@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitrine.llm import simhash
+from vitrine.llm import language, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """A document's fold: fixed by its id, so every run holds out the same documents."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them."""
+    docs = _table(spark, data_dir, "documents")
+    profiles = language.learn_profiles(docs.filter(_fold(3) != 1), "doc_id", "text", "lang")
+    found = language.identify(docs, profiles)
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, radius=2)
