@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import language, simhash
+from vitrine.llm import language, simhash, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +25,14 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
 
 
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from labelled documents outside the held-out fold."""
+    docs = _table(spark, data_dir, "documents")
+    texts, labels = toxicity.training_sample(docs.filter(_fold(5) != 0), _table(spark, data_dir, "labels"), "doc_id", "text", "toxic")
+    found = toxicity.score(docs, toxicity.fit(texts, labels))
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, radius=2)

@@ -157,7 +157,7 @@ def identify(docs: DataFrame, profiles: Profiles, id_col: str = "doc_id", text_c
     return found.withColumnRenamed("id", id_col)
 
 
-def keep_identified(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", least: float = 0.05) -> DataFrame:
-    """The rows of ``docs`` whose text is in a known language: not ``und`` and a score of ``least``."""
+def keep_identified(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", least: float = 0.0) -> DataFrame:
+    """The rows of ``docs`` whose text is in a known language: not ``und``, and a score of ``least`` or more."""
     good = found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(id_col).distinct()
     return docs.join(good, id_col, "left_semi")
