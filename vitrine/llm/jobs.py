@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import language, simhash, toxicity
+from vitrine.llm import decontamination, language, simhash, toxicity, url_templates, vector_search, warc
+from vitrine.session import new_run_dir
+
+Rule = url_templates.Rule
+URL_RULES = [
+    Rule("org", "/", "allow"),
+    Rule("example.org", "/es/", "block"),
+    Rule("example.org", "/en/1", "block"),
+    Rule("com", "/fr/", "allow"),
+    Rule("com", "/de/", "block"),
+]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,6 +27,31 @@ def _fold(folds: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
 
 
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that documents hold."""
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block the url of every page, by rule or by path template."""
+    return url_templates.judge(_table(spark, data_dir, "pages"), URL_RULES, "page_id", "url")
+
+
+def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector with all others, in steps of 1/64."""
+    vectors = vector_search.quantized(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", 64)
+    found = vector_search.top_products(vectors.filter("id % 20 = 0"), vectors, 20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives without repeated payloads and list what the archives hold."""
+    location = new_run_dir(spark, "archives")
+    warc.write_archives(_table(spark, data_dir, "pages"), location, "page_id", "url", "html")
+    found = warc.resolve_revisits(warc.read_archives(spark, location, payloads=False))
+    return found.select(F.col("source_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from two thirds of them."""
     docs = _table(spark, data_dir, "documents")
