@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontamination, language, simhash, toxicity, url_templates, vector_search, warc
+from vitrine.llm import decontamination, language, personal_data, simhash, toxicity, url_templates, vector_search, warc
 from vitrine.session import new_run_dir
 
 Rule = url_templates.Rule
@@ -68,6 +68,16 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
 
 
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document, and a digest of the known forms."""
+    found = personal_data.find(_table(spark, data_dir, "documents"))
+    known = F.filter("spans", lambda s: s["kind"] < 4)
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [F.size(F.array_remove(kinds, k)) for k in range(4)]
+    counts = [(F.size("spans") - n).cast("long").alias(f"n_{kind}") for n, kind in zip(counts, personal_data.KINDS, strict=False)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.listed(known), 256).alias("base_sha256"), personal_data.listed(F.col("spans")).alias("spans"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, radius=2)
