@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontamination, language, personal_data, simhash, toxicity, url_templates, vector_search, warc
+from vitrine.llm import decontamination, language, mixing, personal_data, simhash, toxicity, url_templates, vector_search, warc
 from vitrine.session import new_run_dir
 
 Rule = url_templates.Rule
@@ -17,6 +17,9 @@ URL_RULES = [
     Rule("com", "/de/", "block"),
 ]
 
+# Shares of the words of a training mix, by what the labels say of a document.
+MIX_WEIGHTS = {"good": 0.92, "poor": 0.06, "toxic": 0.02}
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -78,6 +81,23 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(personal_data.listed(known), 256).alias("base_sha256"), personal_data.listed(F.col("spans")).alias("spans"))
 
 
+def mix_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rate and copies of every document for a mix with ``MIX_WEIGHTS``.
+
+    Domains without a labelled document take no part; without any labels every document stays once.
+    """
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
+    texts, domains, shares = mixing.labelled_sample(docs, labels.select("doc_id", domain.alias("domain")), "doc_id", "text", "domain")
+    if not texts:
+        return docs.select("doc_id", F.lit(1.0).alias("rate"), F.lit(1).cast("long").alias("copies"))
+    return mixing.mix(docs, mixing.learn(texts, domains, shares), {d: w for d, w in MIX_WEIGHTS.items() if d in shares})
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often every document enters a mix of good, poor and toxic texts."""
+    return mix_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, radius=2)
