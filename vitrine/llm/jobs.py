@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontamination, language, mixing, personal_data, simhash, toxicity, url_templates, vector_search, warc
+from vitrine.llm import decontamination, language, language_model, mixing, personal_data, simhash, toxicity, url_templates, vector_search, warc
 from vitrine.session import new_run_dir
 
 Rule = url_templates.Rule
@@ -98,6 +98,15 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
 
 
+def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of the four fifths that are not held out."""
+    docs = _table(spark, data_dir, "documents")
+    found = language_model.score(docs, docs.filter(_fold(5) != 1))
+    return found.withColumn("held_out", _fold(5) == 1).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, radius=2)
