@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.session import new_run_dir, written
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Levels below the host; what lies deeper belongs to the template of its first levels.
 LEVELS = 4
@@ -58,8 +60,10 @@ def with_templates(urls: DataFrame, levels: int = LEVELS) -> DataFrame:
     segments = F.split(F.regexp_replace("path", "^/", ""), "/")
     out = urls.withColumn("template", F.lit(""))
     labelled, blocked = F.count("blocked"), F.count(F.when(F.col("blocked"), 1))
+    work = new_run_dir(urls.sparkSession, "url-templates")
     for level in range(levels):
-        out = out.withColumn("segment", F.get(segments, F.lit(level)))
+        # Each level reads its rows twice; written, they are computed once.
+        out = written(out, f"{work}/{level}").withColumn("segment", F.get(segments, F.lit(level)))
         nodes = out.filter("segment is not null").groupBy("host", "template", "segment").agg(
             F.count(F.lit(1)).alias("n"), labelled.alias("m"), blocked.alias("b")
         )
@@ -91,7 +95,7 @@ def judge(urls: DataFrame, rules: list[Rule], id_col: str, url_col: str, label_c
     rows = urls.select(F.col(f"`{id_col}`").alias("id"), host_of(url).alias("host"), path_of(url).alias("path"), label.alias("label"))
     rows = rows.withColumn("found", matching_rule(rules, F.col("host"), F.col("path")))
     rows = rows.withColumn("blocked", F.coalesce(F.col("found.verdict") == "block", "label"))
-    rows = with_templates(rows)
+    rows = written(with_templates(rows), f"{new_run_dir(urls.sparkSession, 'url-templates')}/judged")
     # A template leans on its first level where it has few labels, and that on its host.
     counts = rows.groupBy("host", "template").agg(F.count("blocked").alias("m"), F.count(F.when(F.col("blocked"), 1)).alias("b"))
     counts = counts.withColumn("branch", F.regexp_extract("template", "^/[^/]*", 0))
