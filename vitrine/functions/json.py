@@ -35,14 +35,32 @@ def typed_lists(record_text_cols: dict[str, Column] | None = None) -> list[Colum
     return [string_list(cols.get(field, F.col(field))).alias(out) for field, out in LIST_FIELDS]
 
 
+# A parser stops after the first complete value. The line is therefore parsed as the first of two
+# array elements; the second holds a digest of the line, which the line itself cannot contain.
+_END = "_line_end"
+
+
+def line_elements(line: Column, fields: str = "") -> Column:
+    """Parse a line with the text ``fields`` (DDL) for :func:`complete_object`."""
+    framed = F.concat(F.lit("["), line, F.lit(f',{{"{_END}":"'), F.md5(line.cast("binary")), F.lit('"}]'))
+    return F.from_json(framed, f"array<struct<{fields + ',' if fields else ''}`{_END}`:string>>", {"allowSingleQuotes": "false"})
+
+
+def complete_object(elements: Column, line: Column) -> Column:
+    """True when the parsed line is one complete JSON object and nothing else but white space."""
+    end = F.get(elements, F.lit(1))[_END] == F.md5(line.cast("binary"))
+    whole = (F.size(elements) == 2) & F.get(elements, F.lit(0)).isNotNull() & end & F.ltrim(line).startswith("{")
+    return F.coalesce(whole, F.lit(False))
+
+
 def is_json_object(line: Column) -> Column:
     """True when the text is one JSON object (surrounding whitespace allowed)."""
-    return F.coalesce(F.startswith(F.schema_of_variant(F.try_parse_json(line)), F.lit("OBJECT")), F.lit(False))
+    return complete_object(line_elements(line), line)
 
 
 def has_string_key(line: Column, key: str = "cod_anuncio") -> Column:
     """True when the JSON object in ``line`` holds a string (possibly empty) at ``key``."""
-    value = F.try_variant_get(F.try_parse_json(line), f"$.{key}", "variant")
+    value = F.from_json(line, f"struct<`{key}`:variant>")[key]
     return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
 
 

@@ -41,7 +41,9 @@ def parse_money(text: Column) -> Column:
 
 def local_wall_time(instant: Column, zone: str = SITE_ZONE) -> Column:
     """Wall-clock time of an instant in ``zone``, as ``timestamp_ntz``; session zone irrelevant."""
-    return F.convert_timezone(None, F.lit(zone), instant.cast("timestamp_ntz"))
+    seconds = (F.unix_micros(instant.cast("timestamp")).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def posted_instant(stamp: Column, year_from: Column, zone: str = SITE_ZONE) -> Column:

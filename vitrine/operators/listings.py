@@ -16,22 +16,13 @@ from vitrine.operators.pages import card_links, index_page_links, latest_per_key
 SPAN_COLUMNS = ["spans", "title_spans", "price_spans", "location_spans"]
 
 
-def spread_for_scan(pages: DataFrame) -> DataFrame:
-    """Spread pages over all cores before the Python scan when the input has fewer partitions.
+def select_spans(pages: DataFrame, keep: list[str], html_col: str = "html", partitions: int | None = None) -> DataFrame:
+    """``keep`` columns plus the four span lists of each page; the HTML is dropped.
 
-    A table stored as a few large row groups reads as a few splits, while the scan costs CPU per
-    page; with fewer splits than the cluster's parallelism the pages are redistributed round-robin
-    first. Inputs with enough partitions (any large table) are left as they are.
+    The scan costs CPU per page. ``partitions`` spreads pages stored in too few splits first.
     """
-    parallelism = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < parallelism:
-        return pages.repartition(parallelism)
-    return pages
-
-
-def select_spans(pages: DataFrame, keep: list[str], html_col: str = "html") -> DataFrame:
-    """``keep`` columns plus the four span lists of each page; the HTML is dropped."""
-    scanned = spread_for_scan(pages.select(*keep, html_col)).select(*keep, span_texts_udf(F.col(html_col)).alias("_scan"))
+    pages = pages.select(*keep, html_col)
+    scanned = (pages.repartition(partitions) if partitions else pages).select(*keep, span_texts_udf(F.col(html_col)).alias("_scan"))
     return scanned.select(*keep, *[F.col("_scan")[c].alias(c) for c in SPAN_COLUMNS])
 
 

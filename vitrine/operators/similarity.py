@@ -4,22 +4,24 @@ Both avoid comparing all pairs. Near duplicates: listings with the same shingle
 to one text first; each distinct text gets a MinHash signature computed row-locally; texts whose
 signatures agree on a whole band become candidates; candidates are kept only when their exact
 Jaccard similarity reaches the threshold. Repost groups: listings and the attribute values they
-carry form a bipartite graph whose components are found by iterated min-label propagation, with
-lineage cut after every round.
+carry form a graph whose connected components are the groups.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.session import new_run_dir, shared_dir
+from vitrine.operators.components import connected_components
+from vitrine.session import new_run_dir, written
 
 SHINGLE_WORDS = 3
 # 10 bands of 4 rows: a pair at Jaccard 0.8 becomes a candidate with probability ~0.995.
 BANDS = 10
 ROWS_PER_BAND = 4
 NEAR_DUPLICATE_THRESHOLD = 0.8
+# Attribute values join the graph as nodes that sort after every listing id.
+AFTER_IDS = chr(0x10FFFF)
 
 
 def words(text: Column) -> Column:
@@ -104,41 +106,6 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold:
     ).filter(F.col("id_a") != F.col("id_b")).dropDuplicates(["id_a", "id_b"])
 
 
-def written(df: DataFrame, location: str) -> DataFrame:
-    """Write ``df`` once to ``location`` and read it back: reused inputs are computed once and
-    their lineage is cut."""
-    df.write.parquet(location)
-    return df.sparkSession.read.parquet(location)
-
-
-def _ensure_checkpoint_dir(spark: SparkSession) -> None:
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/vitrine/rdd-checkpoints")
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Component label (smallest member id) of every node id in a bipartite (id, attr) edge list.
-
-    Each round moves labels id -> attr -> id with two grouped minima; it stops when no id changes.
-    Rounds are bounded by the graph's diameter; every round's labels are checkpointed.
-    """
-    spark = edges.sparkSession
-    _ensure_checkpoint_dir(spark)
-    edges = edges.select("id", "attr").distinct().checkpoint()
-    labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        attr_label = edges.join(labels, "id").groupBy("attr").agg(F.min("label").alias("label"))
-        pulled = edges.join(attr_label, "attr").groupBy("id").agg(F.min("label").alias("pulled"))
-        updated = labels.join(pulled, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels
-
-
 def repost_groups(listings: DataFrame, id_col: str = "cod_anuncio") -> DataFrame:
     """Listings linked (transitively) by an equal description or an equal normalized street.
 
@@ -146,12 +113,13 @@ def repost_groups(listings: DataFrame, id_col: str = "cod_anuncio") -> DataFrame
     """
     street = F.regexp_replace(F.lower(F.col("street")), r"(?U)\s+", " ")
     desc_edges = listings.filter(F.col("descricao").isNotNull()).select(
-        F.col(id_col).alias("id"), F.concat(F.lit("d:"), F.sha2(F.col("descricao"), 256)).alias("attr")
+        F.col(id_col).alias("id"), F.concat(F.lit(AFTER_IDS + "d:"), F.sha2(F.col("descricao"), 256)).alias("attr")
     )
     street_edges = listings.filter(F.col("street").isNotNull()).select(
-        F.col(id_col).alias("id"), F.concat(F.lit("s:"), street).alias("attr")
+        F.col(id_col).alias("id"), F.concat(F.lit(AFTER_IDS + "s:"), street).alias("attr")
     )
-    labels = connected_components(desc_edges.unionByName(street_edges))
+    found = connected_components(desc_edges.unionByName(street_edges))
+    labels = found.filter(~F.startswith("node", F.lit(AFTER_IDS))).select(F.col("node").alias("id"), F.col("component").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").filter(F.col("group_size") >= 2).select(
         F.col("id").alias(id_col), F.col("label").alias("group_id"), "group_size"

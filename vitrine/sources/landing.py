@@ -11,10 +11,12 @@ import json
 import os
 from urllib.parse import urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.functions.json import complete_object, is_json_object, line_elements
 from vitrine.schemas import CORRUPT_FIELD, RAW_RECORD_SCHEMA, RECORD_FIELDS
 
 # A stream never skips a landed file for being old: files can land with a modification time weeks
@@ -45,16 +47,6 @@ def relative_file_name(file_path: Column, root: str) -> Column:
     ).otherwise(decoded)
 
 
-def _reader(spark: SparkSession, schema: T.StructType):
-    return (
-        spark.read.schema(schema)
-        .option("recursiveFileLookup", "true")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_FIELD)
-        .option("encoding", "UTF-8")
-    )
-
-
 def with_corrupt_column(schema: T.StructType) -> T.StructType:
     if CORRUPT_FIELD in schema.fieldNames():
         return schema
@@ -67,19 +59,19 @@ def read_landing(spark: SparkSession, root: str, schema: T.StructType = RAW_RECO
     Columns: ``file_name`` (relative to root), ``modified_at`` (file modification time), then the
     declared record fields and ``corrupt_record``.
     """
-    schema = with_corrupt_column(schema)
-    df = _reader(spark, schema).json(root)
-    return _with_file_columns(df, root, schema)
+    lines = spark.read.option("recursiveFileLookup", "true").text(root)
+    return _with_records(lines, root, schema)
 
 
-def _with_file_columns(df: DataFrame, root: str, schema: T.StructType, with_block_start: bool = False) -> DataFrame:
+def _with_records(lines: DataFrame, root: str, schema: T.StructType, with_block_start: bool = False) -> DataFrame:
     extra = [F.col("_metadata.file_block_start").alias("_block_start")] if with_block_start else []
-    return df.select(
+    located = lines.select(
         relative_file_name(F.col("_metadata.file_path"), root).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         *extra,
-        *[F.col(name) for name in schema.fieldNames()],
+        F.col("value").alias("_line"),
     )
+    return parse_landed_lines(located, schema, "_line").drop("_line")
 
 
 def stream_landing(
@@ -95,36 +87,34 @@ def stream_landing(
     Files are taken oldest modification time first and are never skipped for age.
     ``with_block_start`` adds ``_block_start``, the byte offset of the file block a row came from.
     """
-    schema = with_corrupt_column(schema)
     reader = (
-        spark.readStream.schema(schema)
-        .option("recursiveFileLookup", "true")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_FIELD)
+        spark.readStream.option("recursiveFileLookup", "true")
         .option("maxFileAge", NEVER_TOO_OLD)
         .option("latestFirst", "false")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.json(root)
-    return _with_file_columns(df, root, schema, with_block_start)
+    return _with_records(reader.text(root), root, schema, with_block_start)
 
 
 def parse_landed_lines(lines: DataFrame, schema: T.StructType = RAW_RECORD_SCHEMA, line_col: str = "line") -> DataFrame:
-    """Parse a column of raw JSON Lines text with the same rules as a file scan.
+    """Parse a column of raw JSON Lines text; scans and streams of files use the same rule.
 
-    Keeps every input column and adds the declared fields and ``corrupt_record``.
+    Keeps every input column and adds the declared fields and ``corrupt_record``: the text of a line
+    that is not one complete JSON object, blank lines included, whose fields are all null.
     """
     schema = with_corrupt_column(schema)
-    parsed = F.from_json(
-        F.col(line_col),
-        schema,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
-    )
-    # Unfolding the parsed record through a one-element generator keeps it a single parse: a
-    # later filter on its fields (say, well-formed lines only) cannot be pushed below it and
-    # re-parse every line.
-    return lines.select(*lines.columns, F.inline(F.array(parsed)))
+    names = [n for n in schema.fieldNames() if n != CORRUPT_FIELD]
+    line = F.col(line_col)
+    elements = line_elements(line, ",".join(f"`{n}`:string" for n in names))
+    # Unfolding the parsed line through a one-element generator keeps it a single parse: a later
+    # filter on its fields (say, well-formed lines only) cannot be pushed below it and re-parse
+    # every line.
+    parsed = lines.select(*lines.columns, F.explode(F.array(elements)).alias("_parsed"))
+    whole = complete_object(F.col("_parsed"), line)
+    fields = {n: F.when(whole, F.get("_parsed", F.lit(0))[n]).alias(n) for n in names}
+    fields[CORRUPT_FIELD] = F.when(~whole, line).alias(CORRUPT_FIELD)
+    return parsed.select(*lines.columns, *[fields[n] for n in schema.fieldNames()])
 
 
 def top_level_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -141,7 +131,8 @@ def lines_top_level_fields(lines: DataFrame, line_col: str = "line") -> DataFram
     """Distinct top-level keys of the well-formed JSON objects in a text column."""
     keys = F.json_object_keys(F.trim(F.col(line_col)))
     return (
-        lines.select(F.explode(keys).alias("field_name"))
+        lines.filter(is_json_object(F.col(line_col)))
+        .select(F.explode(keys).alias("field_name"))
         .distinct()
         .select("field_name", F.lit("string").alias("data_type"))
     )
@@ -165,8 +156,9 @@ def load_schema(spark: SparkSession, schema_location: str) -> T.StructType | Non
     """Schema saved by :func:`save_schema`, or None when nothing is saved there yet."""
     try:
         rows = spark.read.text(schema_location).collect()
-    except Exception:
-        # Nothing saved at this location yet.
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if not rows:
         return None

@@ -34,9 +34,9 @@ def overwrite_table(df: DataFrame, name: str, table_root: str) -> DataFrame:
 # Key-hash buckets: a delivery rewrites only the buckets its keys fall in.
 BUCKET_COL = "key_bucket"
 DEFAULT_BUCKETS = 64
-# Sizing rule for new tables: about this many bytes of input per bucket, a power of two, capped.
+# Sizing rule for new tables: at most this many bytes of input per bucket. A merge rewrites whole
+# buckets, so larger ones cost more per delivery and smaller ones more catalog entries.
 BYTES_PER_BUCKET = 256 << 20
-MAX_BUCKETS = 8192
 
 
 def stored_bytes(spark: SparkSession, paths: list[str]) -> int:
@@ -55,7 +55,7 @@ def stored_bytes(spark: SparkSession, paths: list[str]) -> int:
 def buckets_for(size_bytes: int) -> int:
     """Bucket count for a table of about ``size_bytes``: ~256 MB per bucket, power of two."""
     wanted = max(1, -(-size_bytes // BYTES_PER_BUCKET))
-    return min(MAX_BUCKETS, 1 << (wanted - 1).bit_length())
+    return 1 << (wanted - 1).bit_length()
 
 
 def input_bytes(df: DataFrame) -> int:
