@@ -46,8 +46,14 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add ``rate`` and ``copies`` for the training mix and drop documents that do not enter it."""
-    mixed = jobs.mix_documents(docs, _table(spark, data_dir, "labels")).select("doc_id", "rate", "copies")
+    """Add ``rate`` and ``copies`` for the training mix and drop documents that do not enter it.
+
+    A document that is more likely good than not stays once at least: with few labels the classifier is
+    too vague to meet the targets otherwise than by leaving out most good documents.
+    """
+    mixed = jobs.mix_documents(docs, _table(spark, data_dir, "labels"))
+    good = F.coalesce(F.try_element_at("membership", F.lit("good")), F.lit(0.0)) >= 0.5
+    mixed = mixed.select("doc_id", "rate", F.when(good, F.greatest("copies", F.lit(1))).otherwise(F.col("copies")).alias("copies"))
     return docs.join(mixed.filter("copies > 0"), "doc_id")
 
 

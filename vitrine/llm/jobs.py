@@ -89,7 +89,8 @@ def mix_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
     texts, domains, shares = mixing.labelled_sample(docs, labels.select("doc_id", domain.alias("domain")), "doc_id", "text", "domain")
     if not texts:
-        return docs.select("doc_id", F.lit(1.0).alias("rate"), F.lit(1).cast("long").alias("copies"))
+        none = F.lit(None).cast("map<string,double>").alias("membership")
+        return docs.select("doc_id", none, F.lit(1.0).alias("rate"), F.lit(1).cast("long").alias("copies"))
     return mixing.mix(docs, mixing.learn(texts, domains, shares), {d: w for d, w in MIX_WEIGHTS.items() if d in shares})
 
 
