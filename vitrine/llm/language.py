@@ -21,6 +21,7 @@ DIMENSIONS = 512
 UNKNOWN = "und"
 # Training texts per language at most: profiles settle long before.
 TEXTS_PER_LANGUAGE = 2000
+PARTS = 1024  # of a language, while its training texts are picked
 TEXTS_AT_ONCE = 256
 PLACES = 21  # bits that hold a code point
 
@@ -119,8 +120,12 @@ def learn_profiles(texts: DataFrame, id_col: str, text_col: str, lang_col: str,
 
     known = texts.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{lang_col}`").alias("lang"), F.col(f"`{text_col}`").alias("text"))
     known = known.filter("lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    picked = known.select("id", "lang", F.row_number().over(order).alias("k")).filter(F.col("k") <= per_language).select("id").distinct()
+    # A language may hold most rows: each of its parts sends on only as many ids as may be picked.
+    picked = known.select("id", "lang", F.xxhash64("id").alias("draw")).withColumn("part", F.pmod("draw", F.lit(PARTS)))
+    for keys in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy("draw", "id")
+        picked = picked.withColumn("k", F.row_number().over(order)).filter(F.col("k") <= per_language)
+    picked = picked.select("id").distinct()
     sums: dict[str, np.ndarray] = {}
     for row in known.join(picked, "id", "left_semi").select("lang", "text").mapInArrow(bundle, "lang string, total array<double>").collect():
         sums[row.lang] = sums.get(row.lang, 0) + np.array(row.total)
