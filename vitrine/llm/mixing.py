@@ -28,6 +28,8 @@ LEAST_TEXTS = 3
 LEAST_DEVIATION = 4.0  # standard errors
 STEPS = 60
 TOLERANCE = 1e-4
+# Keeps steps short where memberships hardly differ between documents.
+LEAST_SPREAD = 1e-3
 
 
 @dataclass
@@ -148,37 +150,38 @@ def _matrix(batch: pa.RecordBatch) -> np.ndarray:
 def fit_steps(members: DataFrame, targets: np.ndarray) -> list[np.ndarray]:
     """The gradient steps that bring the expected words per domain to ``targets``.
 
-    Minimises the squared misses relative to the targets. Ends when all misses are below ``TOLERANCE`` of
-    the total, or after ``STEPS`` steps, for targets that no rates can meet.
+    Minimises the squared misses, weighed by the inverse of how much domains share documents: then a single
+    step would do if no rate had to be raised to 0. Ends when all misses are below ``TOLERANCE`` of the
+    total, or after ``STEPS`` steps, for targets that no rates can meet.
     """
     k = len(targets)
 
-    def sums(steps: list[np.ndarray] | None):
+    def sums(steps: list[np.ndarray] | None) -> np.ndarray:
+        size = k if steps is not None else k * k
+
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(k if steps is not None else k * k)
+            total = np.zeros(size)
             for batch in batches:
                 member, words = _matrix(batch), batch.column("words").to_numpy().astype(float)
                 if steps is None:
                     total += ((member * words[:, None]).T @ member).ravel()
                 else:
                     total += (words * _rates(member, steps)[1]) @ member
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], names=["at", "total"])
+            yield pa.RecordBatch.from_arrays([pa.array([total.tolist()], pa.list_(pa.float64()))], names=["total"])
 
-        found = members.select("words", "member").mapInArrow(scan, "at int, total double").groupBy("at").agg(F.sum("total").alias("total"))
-        return np.array([r.total for r in sorted(found.collect(), key=lambda r: r["at"])])
+        found = members.select("words", "member").mapInArrow(scan, "total array<double>")
+        return np.array([t or 0.0 for t in found.agg(*[F.sum(F.get("total", F.lit(i))) for i in range(size)]).first()])
 
-    overlap = sums(None)
-    scale = np.maximum(targets, 1e-9 * targets.sum())
+    overlap = sums(None).reshape(k, k)
     if not overlap.any() or not targets.sum():
         return []
-    norm = np.sqrt(scale)
-    step = 1 / np.linalg.eigvalsh(overlap.reshape(k, k) / np.outer(norm, norm)).max()
+    weigh = np.linalg.inv(overlap + LEAST_SPREAD * np.trace(overlap) / k * np.eye(k))
     steps: list[np.ndarray] = []
     while len(steps) < STEPS:
         miss = sums(steps) - targets
         if np.abs(miss).max() < TOLERANCE * targets.sum():
             break
-        steps.append(step * miss / scale)
+        steps.append(weigh @ miss)
     return steps
 
 
