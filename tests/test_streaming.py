@@ -88,3 +88,25 @@ def test_capture_announce_and_alerts(spark):
     assert A.rent_alerts(spark, root, bronze, state, alert_table, f"{work}/tables", f"{work}/cp3").count() == 2
     known = {r.cod_anuncio: r.aluguel for r in A.known_rents(spark, state).collect()}
     assert known == {"1": "R$ 5", "2": None, "3": "R$ 4", "4": "R$ 1"}
+
+
+def test_replayed_rents_raise_no_new_alerts(spark):
+    work = tempfile.mkdtemp(prefix="vitrine-replay-")
+    state, alerts = new_table_name("known_rents"), new_table_name("alerts")
+    known = spark.createDataFrame([("1", "R$ 1"), ("2", None)], "cod_anuncio string, aluguel string").withColumn("ingestion_time", F.current_timestamp())
+    A.create_rent_state(known, state, f"{work}/state", 2)
+    A._empty_table(spark, alerts, f"{work}/alerts", A.ALERT_SCHEMA, "cod_anuncio", 2)
+
+    def sightings(*rows):
+        found = spark.createDataFrame(rows, "cod_anuncio string, file_name string, hour int, aluguel string")
+        return found.select("cod_anuncio", "file_name", F.timestamp_seconds(F.col("hour") * 3600).alias("modified_at"), "aluguel")
+
+    first = sightings(("1", "a", 1, "R$ 5"), ("1", "b", 2, "R$ 5"), ("1", "c", 3, "R$ 6"), ("2", "a", 1, "R$ 2"), ("3", "a", 1, None), ("3", "b", 2, "R$ 3"))
+    want = {("1", "a", "R$ 1", "R$ 5"), ("1", "c", "R$ 5", "R$ 6"), ("2", "a", None, "R$ 2"), ("3", "b", None, "R$ 3")}
+    # A job that stops after the state is written runs the same batch again.
+    for _ in range(3):
+        A.apply_rents(first, "batch 0", state, alerts, work)
+        assert sorted(map(str, spark.table(alerts).drop("key_bucket").collect())) == sorted(map(str, spark.createDataFrame(list(want), A.ALERT_SCHEMA).collect()))
+        assert {tuple(r) for r in A.known_rents(spark, state).collect()} == {("1", "R$ 6"), ("2", "R$ 2"), ("3", "R$ 3")}
+    A.apply_rents(sightings(("3", "d", 4, "R$ 4")), "batch 1", state, alerts, work)
+    assert spark.table(alerts).count() == 5 and spark.table(alerts).filter("new_aluguel = 'R$ 4'").first().old_aluguel == "R$ 3"

@@ -129,6 +129,15 @@ def merge_into_bucketed(spark: SparkSession, name: str, table_root: str, source:
     return spark.table(name)
 
 
+def rows_near(spark: SparkSession, name: str, keys: DataFrame, key: str) -> DataFrame:
+    """The bucketed table's rows in the buckets that ``keys`` fall in; other buckets are not read."""
+    from pyspark.sql import functions as F
+
+    buckets = table_buckets(spark, name)
+    touched = sorted(r[0] for r in keys.select(key_bucket(keys[key], buckets).alias("b")).distinct().collect())
+    return spark.table(name).filter(F.col(BUCKET_COL).isin(touched))
+
+
 def append_new(spark: SparkSession, name: str, rows: DataFrame, key: str, identity: list[str]) -> DataFrame:
     """Append the rows of ``rows`` whose ``identity`` columns are not yet in the bucketed table.
 

@@ -8,22 +8,22 @@ stop) and sinks that tolerate a replayed micro-batch:
 * :func:`announce_new_listings` appends ids not yet announced to a table bucketed by id (the
   check reads only the buckets a batch touches, so a replay is harmless and cheap);
 * :func:`rent_alerts` keeps the last known rent per listing in a state table bucketed by listing
-  id; a batch rewrites only the buckets it touches and records itself on the table, so a replay
-  neither repeats nor misses alerts.
+  id; a batch rewrites only the buckets it touches. Each row names the batch that wrote it and holds
+  the rent known before, so a replay compares with what the batch first saw, wherever it stopped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions.json import price_strings
+from vitrine.operators.sequences import hour_chunks, with_previous
 from vitrine.schemas import RAW_RECORD_SCHEMA
+from vitrine.session import new_run_dir, written
 from vitrine.sources.landing import stream_landing
-from vitrine.sources.tables import BUCKET_COL, append_new, buckets_for, create_bucketed_table, input_bytes, merge_into_bucketed
-
-APPLIED_PROPERTY = "vitrine.stream.applied"
+from vitrine.sources.tables import BUCKET_COL, append_new, buckets_for, create_bucketed_table, input_bytes, merge_into_bucketed, rows_near
 
 
 def _drain(writer, checkpoint: str) -> None:
@@ -50,10 +50,13 @@ def announce_new_listings(spark: SparkSession, root: str, known_keys: DataFrame,
     """Announce, once, each listing id of well-formed landed lines that ``known_keys`` lacks.
 
     The first file holding the id (by modification time, then name) is recorded with it in the
-    catalog table ``table`` (data under ``table_root``), bucketed by id.
+    catalog table ``table`` (data under ``table_root``), bucketed by id. The table also holds the known
+    ids, without a file: they are read once a run, and a batch looks only into the buckets of its ids.
     """
     known = known_keys.select("cod_anuncio").filter(F.col("cod_anuncio").isNotNull()).distinct()
     _empty_table(spark, table, table_root, ANNOUNCEMENT_SCHEMA, "cod_anuncio", buckets_for(input_bytes(known_keys)))
+    no_file = [F.lit(None).cast("string").alias("first_file"), F.lit(None).cast("timestamp").alias("first_modified_at")]
+    append_new(spark, table, known.select("cod_anuncio", *no_file), "cod_anuncio", ["cod_anuncio"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         firsts = (
@@ -62,13 +65,12 @@ def announce_new_listings(spark: SparkSession, root: str, known_keys: DataFrame,
             .agg(F.min(F.struct("modified_at", "file_name")).alias("_first"))
             .select("cod_anuncio", F.col("_first.file_name").alias("first_file"), F.col("_first.modified_at").alias("first_modified_at"))
         )
-        fresh = firsts.join(known, "cod_anuncio", "left_anti")
-        append_new(batch.sparkSession, table, fresh, "cod_anuncio", ["cod_anuncio"])
+        append_new(batch.sparkSession, table, firsts, "cod_anuncio", ["cod_anuncio"])
 
     _drain(stream_landing(spark, root).writeStream.foreachBatch(apply), checkpoint)
     # Batches write through the stream's own session; drop this session's cached file listing.
     spark.catalog.refreshTable(table)
-    return spark.table(table).drop(BUCKET_COL)
+    return spark.table(table).filter("first_file is not null").drop(BUCKET_COL)
 
 
 ALERT_SCHEMA = "cod_anuncio string, file_name string, old_aluguel string, new_aluguel string"
@@ -98,30 +100,38 @@ def rent_sequence_alerts(sightings: DataFrame, known: DataFrame) -> tuple[DataFr
     Sightings are ordered per listing by file modification time, then name; the first compares
     against the known rent (no alert when the listing is unknown). Null counts as a value.
     """
-    seeded = sightings.join(known.select("cod_anuncio", F.col("aluguel").alias("_known"), F.lit(True).alias("_has")), "cod_anuncio", "left")
-    w = Window.partitionBy("cod_anuncio").orderBy("modified_at", "file_name")
-    prev = F.lag("aluguel").over(w)
-    first = F.row_number().over(w) == 1
-    staged = seeded.select(
-        "cod_anuncio",
-        "file_name",
-        "aluguel",
-        F.when(first, F.col("_known")).otherwise(prev).alias("old_aluguel"),
-        (~first | F.coalesce(F.col("_has"), F.lit(False))).alias("_comparable"),
-        F.row_number().over(w.orderBy(F.col("modified_at").desc(), F.col("file_name").desc())).alias("_from_end"),
-    )
-    alerts = staged.filter(F.col("_comparable") & ~F.col("old_aluguel").eqNullSafe(F.col("aluguel"))).select(
-        "cod_anuncio", "file_name", "old_aluguel", F.col("aluguel").alias("new_aluguel")
+    in_order = with_previous(sightings, "cod_anuncio", ["modified_at", "file_name"], hour_chunks("modified_at"), ["aluguel"])
+    seeded = in_order.join(known.select("cod_anuncio", F.col("aluguel").alias("_known"), F.lit(True).alias("_has")), "cod_anuncio", "left")
+    old = F.when(F.col("prev_exists"), F.col("prev_aluguel")).otherwise(F.col("_known"))
+    comparable = F.col("prev_exists") | F.coalesce("_has", F.lit(False))
+    alerts = seeded.filter(comparable & ~old.eqNullSafe(F.col("aluguel"))).select(
+        "cod_anuncio", "file_name", old.alias("old_aluguel"), F.col("aluguel").alias("new_aluguel")
     )
-    latest = staged.filter(F.col("_from_end") == 1).select("cod_anuncio", "aluguel")
+    latest = sightings.groupBy("cod_anuncio").agg(F.max_by("aluguel", F.struct("modified_at", "file_name")).alias("aluguel"))
     return alerts, latest
 
 
-def _applied(spark: SparkSession, table: str) -> str | None:
-    for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect():
-        if row["key"] == APPLIED_PROPERTY:
-            return row["value"]
-    return None
+def create_rent_state(bronze: DataFrame, table: str, root: str, buckets: int) -> None:
+    """The state table from the rents in ``bronze``: ``before`` is null for listings not known before
+    ``batch`` wrote their row."""
+    none = [F.lit(None).cast("string").alias("batch"), F.lit(None).cast("struct<aluguel:string>").alias("before")]
+    create_bucketed_table(initial_rents(bronze).select("cod_anuncio", "aluguel", *none), table, root, "cod_anuncio", buckets)
+
+
+def apply_rents(sightings: DataFrame, batch: str, state_table: str, alerts_table: str, tables_root: str) -> None:
+    """Write the alerts of one batch of sightings and the rents it leaves; repeating it changes nothing."""
+    session = sightings.sparkSession
+    before = F.when(F.col("batch").eqNullSafe(F.lit(batch)), F.col("before")).otherwise(F.struct("aluguel"))
+    state = rows_near(session, state_table, sightings, "cod_anuncio").select("cod_anuncio", before.alias("before"))
+    known = state.filter("before is not null")
+    alerts, latest = rent_sequence_alerts(sightings, known.select("cod_anuncio", "before.aluguel"))
+    append_new(session, alerts_table, alerts, "cod_anuncio", ["cod_anuncio", "file_name"])
+
+    def replace(target: DataFrame, src: DataFrame) -> DataFrame:
+        return target.join(src.select("cod_anuncio"), "cod_anuncio", "left_anti").unionByName(src)
+
+    left = latest.join(known, "cod_anuncio", "left").select("cod_anuncio", "aluguel", F.lit(batch).alias("batch"), "before")
+    merge_into_bucketed(session, state_table, f"{tables_root}/state", left, "cod_anuncio", replace)
 
 
 def rent_alerts(spark: SparkSession, root: str, bronze: DataFrame, state_table: str, alerts_table: str, tables_root: str, checkpoint: str) -> DataFrame:
@@ -132,26 +142,12 @@ def rent_alerts(spark: SparkSession, root: str, bronze: DataFrame, state_table:
     """
     buckets = buckets_for(input_bytes(bronze))
     if not spark.catalog.tableExists(state_table):
-        create_bucketed_table(initial_rents(bronze), state_table, f"{tables_root}/state", "cod_anuncio", buckets)
+        create_rent_state(bronze, state_table, f"{tables_root}/state", buckets)
     _empty_table(spark, alerts_table, f"{tables_root}/alerts", ALERT_SCHEMA, "cod_anuncio", buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        marker = f"{checkpoint}#{batch_id}"
-        if _applied(session, state_table) == marker:
-            return
-        sightings = last_line_per_file(batch)
-        state = session.table(state_table)
-        known = state.join(sightings.select("cod_anuncio").distinct(), "cod_anuncio", "left_semi").select("cod_anuncio", "aluguel")
-        alerts, latest = rent_sequence_alerts(sightings, known)
-        append_new(session, alerts_table, alerts, "cod_anuncio", ["cod_anuncio", "file_name"])
-
-        def replace(target: DataFrame, src: DataFrame) -> DataFrame:
-            kept = target.join(src.select("cod_anuncio"), "cod_anuncio", "left_anti")
-            return kept.unionByName(src)
-
-        merge_into_bucketed(session, state_table, f"{tables_root}/state", latest, "cod_anuncio", replace)
-        session.sql(f"ALTER TABLE {state_table} SET TBLPROPERTIES ('{APPLIED_PROPERTY}' = '{marker}')")
+        sightings = written(last_line_per_file(batch), f"{new_run_dir(batch.sparkSession, 'rent-alerts')}/sightings")
+        apply_rents(sightings, f"{checkpoint}#{batch_id}", state_table, alerts_table, tables_root)
 
     stream = stream_landing(spark, root, with_block_start=True)
     _drain(stream.writeStream.foreachBatch(apply), checkpoint)
@@ -162,6 +158,6 @@ def rent_alerts(spark: SparkSession, root: str, bronze: DataFrame, state_table:
 
 
 def known_rents(spark: SparkSession, state_table: str) -> DataFrame:
-    """The state table's known rent per listing (without its bucket column)."""
+    """The state table's known rent per listing ."""
     spark.catalog.refreshTable(state_table)
-    return spark.table(state_table).drop(BUCKET_COL)
+    return spark.table(state_table).select("cod_anuncio", "aluguel")
