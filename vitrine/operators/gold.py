@@ -52,6 +52,21 @@ def rent_per_m2_by_area(silver: DataFrame) -> DataFrame:
     )
 
 
+def market_figures(silver: DataFrame) -> DataFrame:
+    """Listings, median rent and mean rent per square metre: overall, per neighbourhood, per kind and per
+    pair of both, told apart by ``level``."""
+    rent = F.col("rent").cast("double")
+    level = F.element_at(F.array(*map(F.lit, ("bairro_kind", "bairro", "kind", "all"))), F.grouping_id().cast("int") + 1)
+    figures = silver.cube("bairro", "kind").agg(
+        level.alias("level"),
+        F.count(F.lit(1)).alias("n_listings"),
+        F.count("rent").alias("n_with_rent"),
+        F.median("rent").cast("double").alias("median_rent"),
+        F.avg(F.when(F.col("area_m2") > 0, rent / F.col("area_m2"))).alias("avg_rent_per_m2"),
+    )
+    return figures.select("level", "bairro", "kind", "n_listings", "n_with_rent", "median_rent", "avg_rent_per_m2")
+
+
 def price_band_counts(silver: DataFrame, width: int = 500) -> DataFrame:
     """Listings per (kind, rent band of ``width``); null rent gives a null band."""
     band = (F.floor(F.col("rent") / F.lit(width)) * F.lit(width)).cast(MONEY_TYPE)

@@ -63,15 +63,35 @@ def read_landing(spark: SparkSession, root: str, schema: T.StructType = RAW_RECO
     return _with_records(lines, root, schema)
 
 
-def _with_records(lines: DataFrame, root: str, schema: T.StructType, with_block_start: bool = False) -> DataFrame:
+def _located(lines: DataFrame, root: str, with_block_start: bool = False) -> DataFrame:
     extra = [F.col("_metadata.file_block_start").alias("_block_start")] if with_block_start else []
-    located = lines.select(
+    return lines.select(
         relative_file_name(F.col("_metadata.file_path"), root).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         *extra,
         F.col("value").alias("_line"),
     )
-    return parse_landed_lines(located, schema, "_line").drop("_line")
+
+
+def _with_records(lines: DataFrame, root: str, schema: T.StructType, with_block_start: bool = False) -> DataFrame:
+    return parse_landed_lines(_located(lines, root, with_block_start), schema, "_line").drop("_line")
+
+
+def _stream_text(spark: SparkSession, root: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = (
+        spark.readStream.option("recursiveFileLookup", "true")
+        .option("maxFileAge", NEVER_TOO_OLD)
+        .option("latestFirst", "false")
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(root)
+
+
+def stream_lines(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``file_name, modified_at, line`` of landed files not yet recorded in the consuming query's
+    checkpoint, oldest first."""
+    return _located(_stream_text(spark, root, max_files_per_trigger), root).withColumnRenamed("_line", "line")
 
 
 def stream_landing(
@@ -87,14 +107,7 @@ def stream_landing(
     Files are taken oldest modification time first and are never skipped for age.
     ``with_block_start`` adds ``_block_start``, the byte offset of the file block a row came from.
     """
-    reader = (
-        spark.readStream.option("recursiveFileLookup", "true")
-        .option("maxFileAge", NEVER_TOO_OLD)
-        .option("latestFirst", "false")
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _with_records(reader.text(root), root, schema, with_block_start)
+    return _with_records(_stream_text(spark, root, max_files_per_trigger), root, schema, with_block_start)
 
 
 def parse_landed_lines(lines: DataFrame, schema: T.StructType = RAW_RECORD_SCHEMA, line_col: str = "line") -> DataFrame:
@@ -153,7 +166,10 @@ def save_schema(spark: SparkSession, fields: DataFrame, schema_location: str) ->
 
 
 def load_schema(spark: SparkSession, schema_location: str) -> T.StructType | None:
-    """Schema saved by :func:`save_schema`, or None when nothing is saved there yet."""
+    """Schema saved by :func:`save_schema`, or None when nothing is saved there yet.
+
+    Kept schemas only grow (:func:`widen_schema`), so the one with most fields is the latest.
+    """
     try:
         rows = spark.read.text(schema_location).collect()
     except AnalysisException as e:
@@ -162,7 +178,12 @@ def load_schema(spark: SparkSession, schema_location: str) -> T.StructType | Non
         return None
     if not rows:
         return None
-    return T.StructType.fromJson(json.loads(rows[0]["value"]))
+    return max((T.StructType.fromJson(json.loads(r["value"])) for r in rows), key=len)
+
+
+def widen_schema(spark: SparkSession, schema: T.StructType, schema_location: str) -> None:
+    """Keep ``schema``, which has all fields of the one kept so far and more."""
+    spark.createDataFrame([(schema.json(),)], "schema_json string").coalesce(1).write.mode("append").text(schema_location)
 
 
 def keep_schema(spark: SparkSession, fields: DataFrame, schema_location: str) -> T.StructType:
