@@ -1,98 +1,68 @@
-"""Rent estimation from listing attributes with a Spark ML pipeline.
+"""Rent estimation from listing attributes, each listing by a model that has not seen it.
 
-Features: floor area, rooms, bathrooms, parking, neighbourhood, kind, building fee and property
-tax, nulls allowed. Numeric gaps are imputed from the training data (with an indicator of the
-gap), categories are one-hot encoded with a slot for unseen values, and a gradient-boosted tree
-ensemble fits log-rent. Training and scoring are distributed; nothing is collected.
+A regularised linear model of the logarithm of the rent: amounts and sizes enter as logarithms with an
+indicator of gaps, neighbourhood and kind one-hot with a slot for unseen values. Listings are dealt into
+folds by their id; a fold is scored by the model of the other folds. Training is distributed and takes a
+few passes over the listings.
 
-Houses have no building fee, and the price box carries the last amount forward, so a fee shown
-on a house page is normally the rent itself. For houses with a fee the model therefore learns the
-log-ratio of rent to that fee (usually 0) instead of the log-rent.
+The price box of a page carries the last amount forward, so a fee without an amount of its own shows the
+rent. Fees at or above the rent are therefore left out: a model would copy them instead of estimating.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NUMERIC = ["area_m2", "rooms", "baths", "parking", "condo_fee", "property_tax"]
+SIZES = ["area_m2", "rooms", "baths", "parking"]
+FEES = ["condo_fee", "property_tax"]
 CATEGORICAL = ["bairro", "kind"]
-HOUSE_KINDS = ("Casa", "Sobrado")
-
-
-def is_test_listing(cod_anuncio: Column) -> Column:
-    """Held-out listings: ids ending in the digit 0 or 1."""
-    return F.substring(cod_anuncio, -1, 1).isin("0", "1")
-
-
-def carried_fee_offset(kind: Column, condo_fee: Column) -> Column:
-    """Log of a house's building fee (normally its rent carried forward); 0 otherwise."""
-    is_house = kind.isin(*HOUSE_KINDS) & (condo_fee > 0)
-    return F.when(is_house, F.log(condo_fee.cast("double"))).otherwise(F.lit(0.0))
-
-
-# Size and room counts written in a description ("Apartamento com 38m², 2 quartos e 1 banheiros"),
-# used when the feature list does not state them.
-DESCRIPTION_COUNTS = {
-    "area_m2": r"(?i)([0-9]+) ?m²",
-    "rooms": r"(?i)([0-9]+) quartos?\b",
-    "baths": r"(?i)([0-9]+) banheiros?\b",
-    "parking": r"(?i)([0-9]+) vagas?\b",
-}
-
-
-def _with_description_fallback(rows: DataFrame) -> DataFrame:
-    for col, pattern in DESCRIPTION_COUNTS.items():
-        found = F.regexp_extract(F.coalesce(F.col("descricao"), F.lit("")), pattern, 1)
-        rows = rows.withColumn(col, F.coalesce(F.col(col), F.when(found != "", found.try_cast("int"))))
-    return rows
+FOLDS = 5
 
 
 def model_frame(silver: DataFrame) -> DataFrame:
-    """Listings with a rent, their features in model form, the offset and the label."""
-    rows = _with_description_fallback(silver.filter(F.col("rent").isNotNull() & (F.col("rent") > 0)))
-    numeric = [F.col(c).cast("double").alias(c) for c in NUMERIC]
-    flags = [F.col(c).isNull().cast("double").alias(f"{c}_missing") for c in NUMERIC]
-    cats = [F.coalesce(F.col(c), F.lit("(none)")).alias(c) for c in CATEGORICAL]
-    offset = carried_fee_offset(F.col("kind"), F.col("condo_fee"))
-    return rows.select(
-        "cod_anuncio", "rent", offset.alias("offset"), *numeric, *flags, *cats
-    ).withColumn("label", F.log(F.col("rent").cast("double")) - F.col("offset")).withColumn(
-        "uses_offset", (F.col("offset") != 0).cast("double")
-    )
-
-
-def rent_pipeline(seed: int = 7) -> Pipeline:
-    imputer = Imputer(strategy="median", inputCols=NUMERIC, outputCols=[f"{c}_filled" for c in NUMERIC])
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_index" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_filled" for c in NUMERIC] + [f"{c}_missing" for c in NUMERIC] + ["uses_offset"] + [f"{c}_vec" for c in CATEGORICAL],
-        outputCol="features",
-    )
-    # Small leaves and no row subsampling: stable on a few hundred listings and independent of
-    # how the rows happen to be partitioned.
-    gbt = GBTRegressor(
-        featuresCol="features", labelCol="label", maxDepth=4, maxIter=60, stepSize=0.1,
-        subsamplingRate=1.0, minInstancesPerNode=4, seed=seed,
-    )
-    return Pipeline(stages=[imputer, *indexers, encoder, assembler, gbt])
-
-
-def train_rent_model(silver: DataFrame, model_path: str | None = None) -> PipelineModel:
-    """Fit the pipeline on the training listings only; save it when ``model_path`` is given."""
-    train = model_frame(silver).filter(~is_test_listing(F.col("cod_anuncio")))
+    """Listings with a rent: ``cod_anuncio, rent, fold``, their features and ``label``, the log of the
+    rent, which is null for a rent of zero."""
+    own = {c: F.col(c) for c in SIZES} | {c: F.when(F.col(c) < F.col("rent"), F.col(c)) for c in FEES}
+    numeric = [F.coalesce(F.log1p(v.cast("double")), F.lit(0.0)).alias(c) for c, v in own.items()]
+    gaps = [v.isNull().cast("double").alias(f"{c}_missing") for c, v in own.items()]
+    kinds = [F.coalesce(F.col(c), F.lit("(none)")).alias(c) for c in CATEGORICAL]
+    label = F.when(F.col("rent") > 0, F.ln(F.col("rent").cast("double"))).alias("label")
+    fold = F.pmod(F.xxhash64("cod_anuncio"), F.lit(FOLDS)).alias("fold")
+    return silver.filter("rent IS NOT NULL").select("cod_anuncio", "rent", fold, *numeric, *gaps, *kinds, label)
+
+
+def rent_pipeline() -> Pipeline:
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_index" for c in CATEGORICAL], handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=[f"{c}_index" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep", dropLast=False)
+    inputs = [*SIZES, *FEES, *[f"{c}_missing" for c in SIZES + FEES], *[f"{c}_vec" for c in CATEGORICAL]]
+    return Pipeline(stages=[indexer, encoder, VectorAssembler(inputCols=inputs, outputCol="features"), LinearRegression(regParam=0.05, solver="l-bfgs")])
+
+
+def train_rent_model(frame: DataFrame, model_path: str | None = None) -> PipelineModel | None:
+    """Fit the listings of a :func:`model_frame` with a rent above zero; None if there are none."""
+    train = frame.filter("label IS NOT NULL")
+    if train.isEmpty():
+        return None
     model = rent_pipeline().fit(train)
     if model_path:
         model.write().save(model_path)
     return model
 
 
-def score_rent_model(model: PipelineModel, silver: DataFrame) -> DataFrame:
-    """``cod_anuncio, rent, predicted_rent`` for the held-out listings."""
-    test = model_frame(silver).filter(is_test_listing(F.col("cod_anuncio")))
-    scored = model.transform(test)
-    return scored.select("cod_anuncio", "rent", F.exp(F.col("prediction") + F.col("offset")).alias("predicted_rent"))
+def score_rents(model: PipelineModel | None, frame: DataFrame) -> DataFrame:
+    """``cod_anuncio, rent, predicted_rent``; the estimate is null without a model."""
+    if model is None:
+        return frame.select("cod_anuncio", "rent", F.lit(None).cast("double").alias("predicted_rent"))
+    return model.transform(frame).select("cod_anuncio", "rent", F.exp("prediction").alias("predicted_rent"))
+
+
+def cross_fitted_rents(frame: DataFrame) -> DataFrame:
+    """Every listing of a :func:`model_frame` scored by the model of the other folds."""
+    parts = [score_rents(train_rent_model(frame.filter(F.col("fold") != k)), frame.filter(F.col("fold") == k)) for k in range(FOLDS)]
+    return reduce(DataFrame.unionByName, parts)

@@ -124,11 +124,10 @@ def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rent_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the rent model on the training listings, save it, and score the held-out ones."""
-    work = new_run_dir(spark, "rent_model")
-    silver = _persist(S.silver_listings(_bronze(spark, data_dir)), spark, "rent_model_silver")
-    model = M.train_rent_model(silver, f"{work}/model")
-    return M.score_rent_model(model, silver)
+    """Estimate every listing's rent with a model that has not seen it; save a model of all listings."""
+    frame = _persist(M.model_frame(S.silver_listings(_bronze(spark, data_dir))), spark, "rent_model_listings")
+    M.train_rent_model(frame, f"{new_run_dir(spark, 'rent_model')}/model")
+    return M.cross_fitted_rents(frame)
 
 
 # DuckDB statements over a view named ``bronze_listings``.
