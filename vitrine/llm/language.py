@@ -21,7 +21,7 @@ DIMENSIONS = 512
 UNKNOWN = "und"
 # Training texts per language at most: profiles settle long before.
 TEXTS_PER_LANGUAGE = 2000
-PARTS = 1024  # of a language, while its training texts are picked
+PARTS = 40  # of a language, while its training texts are picked
 TEXTS_AT_ONCE = 256
 PLACES = 21  # bits that hold a code point
 
@@ -100,7 +100,8 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def learn_profiles(texts: DataFrame, id_col: str, text_col: str, lang_col: str, per_language: int = TEXTS_PER_LANGUAGE) -> Profiles:
-    """Profiles of the languages in ``lang_col``, from ``per_language`` texts each at most.
+    """Profiles of the languages in ``lang_col``, from ``per_language`` texts each at most,
+    rounded up to a multiple of ``PARTS``.
 
     The texts are picked by the hash of their ids; rows whose text or language is null are left out.
     Tasks return one sum per language, never texts.
@@ -120,11 +121,11 @@ def learn_profiles(texts: DataFrame, id_col: str, text_col: str, lang_col: str,
 
     known = texts.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{lang_col}`").alias("lang"), F.col(f"`{text_col}`").alias("text"))
     known = known.filter("lang is not null and text is not null")
-    # A language may hold most rows: each of its parts sends on only as many ids as may be picked.
-    picked = known.select("id", "lang", F.xxhash64("id").alias("draw")).withColumn("part", F.pmod("draw", F.lit(PARTS)))
-    for keys in (["lang", "part"], ["lang"]):
-        order = Window.partitionBy(*keys).orderBy("draw", "id")
-        picked = picked.withColumn("k", F.row_number().over(order)).filter(F.col("k") <= per_language)
+    # A language may hold most rows. Its ids fall into parts evenly and each part gives its share, which is
+    # few enough for every task to send on no more than that.
+    order = Window.partitionBy("lang", F.pmod("draw", F.lit(PARTS))).orderBy("draw", "id")
+    drawn = known.select("id", "lang", F.xxhash64("id").alias("draw")).withColumn("k", F.row_number().over(order))
+    picked = drawn.filter(F.col("k") <= -(-per_language // PARTS))
     picked = picked.select("id").distinct()
     sums: dict[str, np.ndarray] = {}
     for row in known.join(picked, "id", "left_semi").select("lang", "text").mapInArrow(bundle, "lang string, total array<double>").collect():
