@@ -32,8 +32,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold benchmark passages."""
-    return decontamination.without_leaks(docs, decontamination.find_leaks(docs, _table(spark, data_dir, "benchmark")))
+    """Drop documents that hold benchmark passages; items of one to three words are common phrases and drop none."""
+    leaks = decontamination.find_leaks(docs, _table(spark, data_dir, "benchmark"))
+    return decontamination.without_leaks(docs, leaks.filter(F.col("words") >= decontamination.SEED_WORDS))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 from vitrine.llm.decontamination import find_leaks, without_leaks
 
@@ -28,3 +29,35 @@ def test_leaks_with_replaced_words_are_found(spark):
     kept = without_leaks(docs, leaks)
     assert kept.columns == docs.columns and kept.count() == len(rows) - len({e[0] for e in expected}) - 1
     assert find_leaks(docs.limit(0), tests).count() == find_leaks(docs, tests.limit(0)).count() == 0
+
+
+def test_parts_and_edited_items_are_found(spark):
+    words = [f"w{i}" for i in range(59)]
+    other = [f"x{i}" for i in range(40)]
+    items = {1: words, 2: [f"a{i}" for i in range(30)], 3: [f"b{i}" for i in range(10)], 4: [f"c{i}" for i in range(15)], 5: [f"d{i}" for i in range(6)], 6: ["e0", "e1"]}
+    texts, expected = [], {}
+
+    def add(text, item, matched):
+        if matched:
+            expected[len(texts), item] = matched
+        texts.append(" ".join(other[:20] + text + other[20:]))
+
+    add(words[:45], 1, 45)
+    add(words[20:31], 1, 11)  # with two unequal words beside them 13, 84% of them equal
+    add(words[20:30], 1, 0)
+    a = items[2]
+    add(a[:15] + ["new"] + a[15:], 2, 30)
+    add(a[:15] + a[16:], 2, 29)
+    add(a[:9] + ["new", "new"] + a[9:20] + a[21:], 2, 29)
+    add(items[5], 5, 6)
+    add(items[5][:3] + ["new"] + items[5][4:], 5, 5)
+    add(items[6], 6, 2)
+    add(["e0", "new", "e1"], 6, 0)
+    for item, replaced in ((3, 2), (4, 3)):
+        whole = items[item]
+        for places in combinations(range(len(whole)), replaced):
+            add(["new" if i in places else w for i, w in enumerate(whole)], item, len(whole) - replaced)
+    add(["new" if i in (1, 4, 7) else w for i, w in enumerate(items[3])], 3, 0)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tests = spark.createDataFrame([(k, " ".join(i)) for k, i in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id): r.matched for r in find_leaks(docs, tests).collect()} == expected

@@ -1,9 +1,10 @@
 """Documents that hold benchmark passages, found by spaced seeds.
 
-A seed is the hash of some of the words at a position; fixed masks say which words count, so the words
-between them may have been replaced. Seeds of documents and benchmark items are joined, and around
-every hit the two texts are laid over each other and compared word by word. Words are runs of letters
-and digits in lower case. Everything runs as column expressions.
+A seed is the hash of four words in a row, one word between them left out or none. If at least four of
+five words of two texts are equal, some stretch of five has one difference at most, so the texts share
+a seed, whether words were replaced, added or left out. Seeds of documents and benchmark items are
+joined, and from every hit the two texts are aligned in both directions. Words are runs of letters and
+digits in lower case. Everything runs as column expressions.
 """
 
 from __future__ import annotations
@@ -11,12 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Word offsets that count, by mask. All masks leave room for the same span.
-MASKS = ((0, 1, 3, 5, 7), (0, 2, 3, 6, 7))
-SPAN = 8
+from vitrine.session import new_run_dir, written
+
+# Word offsets that count. The first always does.
+MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
+SEED_WORDS = 4
 LEAST_SHARE = 0.8
+# So many words in a row of a longer item are as telling as a whole item.
+LEAST_PASSAGE = 13
 # Up to this many seeds the benchmark side is sent to every task; beyond, both sides are shuffled.
 BROADCAST_SEEDS = 2_000_000
+# A hit as one number: place in the document times this, plus place in the item.
+PLACE = 1 << 24
+# An alignment as one number: its score times this, plus its equal words.
+SCORE = 1 << 24
 
 
 def word_hashes(text: Column) -> Column:
@@ -24,40 +33,116 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(words: str) -> Column:
-    """Seeds of all positions, mask after mask; empty for texts shorter than the span."""
-    at = F.sequence(F.lit(0), F.size(words) - SPAN)
+def _seeds(words: str, short: list[int]) -> Column:
+    """``at, seed`` of all positions; runs of fewer than ``SEED_WORDS`` words only of the lengths ``short``."""
+    masks = [*MASKS, *[tuple(range(n)) for n in short]]
+
+    def seeds(mask: tuple[int, ...]) -> Column:
+        places = F.size(words) - mask[-1]
+        seed = lambda i: F.struct(i.alias("at"), F.xxhash64(*[F.get(F.col(words), i + o) for o in mask]).alias("seed"))
+        none = F.array().cast("array<struct<at:int,seed:bigint>>")
+        return F.when(places > 0, F.transform(F.sequence(F.lit(0), places - 1), seed)).otherwise(none)
+
+    return F.concat(*map(seeds, masks))
+
+
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _best_starts(item: Column, near: Column, reach: Column, equal: Column, unequal: Column) -> Column:
+    """For the first 0, 1, 2, ... words of ``item``: the best alignment with the beginning of ``near``.
+
+    Cell ``reach + k`` of the state stands for ``k`` more words used of ``near`` than of ``item``.
+    """
+    never = F.lit(-(1 << 60))
+    begin = F.transform(F.sequence(-reach, reach), lambda k: F.when(k >= 0, k * unequal).otherwise(never))
+
+    def step(state: Column, j: Column) -> Column:
+        def use_word(value: Column, c: Column) -> Column:
+            same = F.get(near, F.greatest(j + c - reach, F.lit(0))) == F.get(item, j)
+            left_out = F.coalesce(F.get(state["cells"], c + 1), never) + unequal
+            return F.greatest(value + F.when(same, equal).otherwise(unequal), left_out)
+
+        # Words added in the document: any cell before, less what the words between cost.
+        level = F.transform(F.transform(state["cells"], use_word), lambda v, c: v - c * unequal)
+        cells = _let(level, lambda l: F.transform(l, lambda v, c: F.array_max(F.slice(l, F.lit(1), c + 1)) + c * unequal))
+        return _let(cells, lambda s: F.struct(s.alias("cells"), F.concat(state["best"], F.array(F.array_max(s))).alias("best")))
+
+    places = F.filter(F.sequence(F.lit(0), F.size(item)), lambda j: j < F.size(item))
+    start = F.struct(begin.alias("cells"), F.array(F.lit(0).cast("long")).alias("best"))
+    return F.aggregate(places, start, step, lambda state: state["best"])
+
 
-    def seed(mask: int):
-        return lambda i: F.xxhash64(F.lit(mask), *[F.get(F.col(words), i + o) for o in MASKS[mask]])
+def _matched(hit: Column, least_share: float) -> Column:
+    """Most equal words of a passage around ``hit`` that is long enough and alike enough; null without one."""
+    equal = F.lit(round(100 * (1 - least_share)) * SCORE + 1).cast("long")
+    unequal = F.lit(-round(100 * least_share) * SCORE).cast("long")
+    words = F.size(hit["before"]) + F.size(hit["after"]) + 1
+    needed = F.least(words, F.lit(LEAST_PASSAGE))
+    reach = F.floor(words / 4).cast("int")
+    starts = [_best_starts(hit[side], hit[f"near_{side}"], reach, equal, unequal) for side in ("before", "after")]
 
-    one = [F.transform(at, seed(k)) for k in range(len(MASKS))]
-    return F.when(F.size(words) >= SPAN, F.concat(*one)).otherwise(F.array().cast("array<long>"))
+    def join(both: Column) -> Column:
+        def with_before(x: Column, i: Column) -> Column:
+            enough = lambda y, j: F.when((i + j + 1 >= needed) & (x + y + equal >= 0), (x + y + equal) % SCORE)
+            return F.array_max(F.transform(both["after"], enough))
 
+        return F.array_max(F.transform(both["before"], with_before))
 
-def _seeded(rows: DataFrame, words: str, at: str) -> DataFrame:
-    places = F.size(words) - SPAN + 1
-    return rows.select("*", F.posexplode(_seeds(words)).alias("_at", "seed")).withColumn(at, F.col("_at") % places).drop("_at")
+    aligned = _let(F.struct(starts[0].alias("before"), starts[1].alias("after")), join)
+    whole = [hit[side] == F.slice(hit[f"near_{side}"], F.lit(1), F.size(hit[side])) for side in ("before", "after")]
+    # Too few of the item's words anywhere near need no alignment.
+    near = F.concat(hit["near_before"], hit["near_after"])
+    there = sum((F.size(F.filter(hit[side], lambda w: F.array_contains(near, w))) for side in ("before", "after")), F.lit(1))
+    return F.when(whole[0] & whole[1], words.cast("long")).when(there >= F.ceil(needed * F.lit(least_share)), aligned)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", least_share: float = LEAST_SHARE) -> DataFrame:
     """``<id_col>, <item_col>, matched, words``: the benchmark items that documents hold.
 
-    An item of ``words`` words counts as held if at least ``least_share`` of them, ``matched``, stand in
-    the document in the same places relative to each other. One row per document and item. Items of
-    fewer than ``SPAN`` words are too short to tell and match nothing; so do null and empty texts.
-    Rows with a null id are ignored, repeated rows count once, other columns are ignored.
+    An item of ``words`` words counts as held if the document has a passage of it, or all of it, in
+    which ``least_share`` (0.8 or more) of the words are equal; words replaced, added and left out are
+    unequal. A passage has ``LEAST_PASSAGE`` words at least; shorter items must be there as a whole.
+    ``matched`` is the most equal words of such a passage. One row per document and item. Null and
+    empty texts match nothing. Rows with a null id are ignored, repeated rows count once, other columns
+    are ignored.
     """
-    items = benchmark.select(F.col(f"`{item_col}`").alias("item"), word_hashes(F.col(f"`{item_text_col}`")).alias("item_words")).filter("item is not null").distinct()
-    seeds = _seeded(items, "item_words", "item_at").select("seed", "item", "item_at", "item_words")
+    items = benchmark.select(F.col(f"`{item_col}`").alias("item"), word_hashes(F.col(f"`{item_text_col}`")).alias("item_words"))
+    items = items.filter(F.col("item").isNotNull() & (F.coalesce(F.col(f"`{item_text_col}`"), F.lit("")).rlike(r"[\p{L}\p{N}]"))).distinct()
+    short = sorted(r[0] for r in items.select(F.size("item_words")).filter(F.size("item_words") < SEED_WORDS).distinct().collect())
+    items = items.withColumn("version", F.xxhash64("item_words"))
+    seeds = items.select("item", "version", F.explode(_seeds("item_words", short)).alias("s")).select("item", "version", F.col("s.at").alias("item_at"), "s.seed")
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
-    texts = docs.select(F.col(f"`{id_col}`").alias("id"), word_hashes(F.col(f"`{text_col}`")).alias("doc_words")).filter("id is not null")
-    shift = F.col("at") - F.col("item_at")
-    same = F.filter("item_words", lambda w, i: F.get(F.col("doc_words"), i + shift) == w)
-    hits = _seeded(texts, "doc_words", "at").join(seeds, "seed").select("id", "item", F.size(same).alias("matched"), F.size("item_words").alias("words"))
-    held = hits.filter(F.col("matched") >= least_share * F.col("words"))
-    return held.groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col)).agg(F.max("matched").alias("matched"), F.max("words").alias("words"))
+    text = F.col(f"`{text_col}`")
+    texts = docs.select(F.col(f"`{id_col}`").alias("id"), text.alias("text")).filter("id is not null and text is not null")
+    texts = texts.withColumn("text_version", F.xxhash64("text"))
+    places = texts.withColumn("doc_words", word_hashes(F.col("text"))).select("id", "text_version", F.explode(_seeds("doc_words", short)).alias("s"))
+    hits = places.select("id", "text_version", F.col("s.at").alias("at"), "s.seed").join(seeds, "seed")
+    hits = hits.groupBy("id", "text_version", "item", "version").agg(F.collect_set(F.col("at") * F.lit(PLACE).cast("long") + F.col("item_at")).alias("hits"))
+    # Hits one word after another are of one passage; the first of them stands for all.
+    hits = hits.withColumn("hits", F.array_except("hits", F.transform("hits", lambda h: h + F.lit(PLACE + 1))))
+    # Written, few hits are sent to the texts instead of shuffling all texts.
+    hits = written(hits, f"{new_run_dir(docs.sparkSession, 'leaks')}/hits")
+
+    def around(h: Column) -> Column:
+        at, item_at = F.floor(h / F.lit(PLACE)).cast("int"), (h % F.lit(PLACE)).cast("int")
+        words, item = F.col("doc_words"), F.col("item_words")
+        reach = F.floor(F.size(item) / 4).cast("int")
+        first = F.greatest(at - item_at - reach, F.lit(0))
+        return F.struct(
+            F.reverse(F.slice(item, F.lit(1), item_at)).alias("before"),
+            F.slice(item, item_at + 2, F.size(item)).alias("after"),
+            F.reverse(F.slice(words, first + 1, at - first)).alias("near_before"),
+            F.slice(words, at + 2, F.size(item) - item_at - 1 + reach).alias("near_after"),
+        )
+
+    found = texts.join(hits, ["id", "text_version"]).withColumn("doc_words", word_hashes(F.col("text"))).join(items, ["item", "version"])
+    found = found.select("id", "item", F.size("item_words").alias("words"), F.explode(F.transform("hits", around)).alias("hit"))
+    held = found.select("id", "item", "words", _matched(F.col("hit"), least_share).alias("matched")).filter("matched is not null")
+    return held.groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col)).agg(F.max("matched").cast("int").alias("matched"), F.max("words").alias("words"))
 
 
 def without_leaks(docs: DataFrame, leaks: DataFrame, id_col: str = "doc_id") -> DataFrame:
