@@ -67,6 +67,20 @@ def test_unseen_identifiers_are_found_by_their_context(spark):
     assert pd.find(docs.limit(0)).count() == 0
 
 
+def test_identifiers_are_found_wherever_they_occur(spark):
+    # All made up for the test.
+    rows = [(k, f"some words then contact {'u%d@x.example' % k if k % 2 else '+1 (868) 555-%04d' % k} and more") for k in range(60)]
+    forms = [f"QX{k:04d}-{k * 7919 % 9973:04d}" for k in range(5)]
+    rows += [(100 + k, f"then contact {v} and more") for k, v in enumerate(forms)] + [(200 + k, f"as said {v.lower()}, and more") for k, v in enumerate(forms)]
+    rows += [(300 + k, f"then contact zk{k} and more") for k in range(10, 15)]
+    rows += [(400 + k, f"as said page {k} of part {k % 7}") for k in range(60)]
+    found = pd.find(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r.doc_id: r.spans for r in found.select("doc_id", pd.listed(F.col("spans")).alias("spans")).collect()}
+    assert all(got[100 + k] == "identifier:13:24" and got[200 + k] == "identifier:8:20" for k in range(5))
+    assert all(got[300 + k] == "identifier:13:17" for k in range(10, 15))
+    assert all(got[400 + k] == "" for k in range(60))
+
+
 def test_masking(spark):
     text = "é a@b.c x +1 (868) 555-8981, 4003845627459628!"
     rows = spark.createDataFrame([(text, plain(text)), ("clean", []), (None, [])], "text string, spans array<struct<start:int,kind:int,end:int>>")

@@ -1,10 +1,10 @@
 """Personal data in texts: known forms by pattern, further identifiers by the company they keep.
 
 E-mail addresses, ip addresses, card and phone numbers are matched by their form. They are the seeds:
-every other word with digits is an instance, tied to the patterns it occurs in (the word before it, how
-it begins, and its make-up). Scores pass to and fro between patterns and instances; identifiers that
-keep to patterns of high score are found although no form describes them. Everything runs as column
-expressions, and positions count code points.
+every other value with digits is an instance, tied to the patterns of all places it occurs in (the word
+before it, how it begins, and its make-up). Scores pass to and fro between patterns and instances;
+identifiers in patterns of high score are found although no form describes them, and then wherever else
+they occur. Everything runs as column expressions, and positions count code points.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 INSTANCE = r"(?:\G|(?<![^\x20\x09-\x0D]))[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 KINDS = ("email", "ip", "card", "phone", "identifier")
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
-LEAST_DIGITS, LEAST_LENGTH = 3, 8
+# Values of fewer digits or characters often mean something else in another place.
+TELLING_DIGITS, TELLING_LENGTH = 3, 8
 ROUNDS = 4
 PRIOR = 3.0
 LEAST_SCORE = 0.6
@@ -90,31 +91,43 @@ def _patterns(before: Column, value: Column) -> Column:
 
 
 def _instances(spans: DataFrame) -> DataFrame:
-    """``id, start, end, patterns, seed`` of every long enough word with digits."""
+    """``id, start, end, value, telling, patterns, seed`` of every word with digits; ``value`` is a hash."""
     # Seeds enter with the word they stand in.
     rows = spans.select("id", "known", F.explode("words").alias("w"))
     seed = F.exists("known", lambda s: (s["start"] < F.col("w.end")) & (s["end"] > F.col("w.start")))
-    long_enough = (F.length("w.value") >= LEAST_LENGTH) & (F.length(_digits(F.col("w.value"))) >= LEAST_DIGITS)
-    rows = rows.withColumn("seed", seed).filter(F.col("seed") | long_enough)
-    return rows.select("id", "w.start", "w.end", _patterns(F.col("w.before"), F.col("w.value")).alias("patterns"), "seed")
+    bare = F.regexp_replace(F.lower("w.value"), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
+    telling = (F.length("bare") >= TELLING_LENGTH) & (F.length(_digits(F.col("bare"))) >= TELLING_DIGITS)
+    rows = rows.withColumn("seed", seed).withColumn("bare", bare)
+    return rows.select("id", "w.start", "w.end", F.xxhash64("bare").alias("value"), telling.alias("telling"), _patterns(F.col("w.before"), F.col("w.value")).alias("patterns"), "seed")
 
 
-def trusted_patterns(instances: DataFrame, work: str) -> DataFrame:
-    """``patterns`` combinations whose instances are identifiers, by ``ROUNDS`` of passing scores.
+def trusted_values(instances: DataFrame, work: str) -> DataFrame:
+    """``value`` of the instances that are identifiers, by ``ROUNDS`` of passing scores.
 
-    A pattern scores the mean of its instances, held back by ``PRIOR`` instances of score 0; an
-    instance scores 1 if it is a seed and otherwise the mean of its two best patterns.
+    A pattern scores the mean of its instances, held back by ``PRIOR`` instances of score 0; a place
+    scores the mean of its two best patterns. Seeds score 1, other instances as much as their best
+    place. Values that are not telling look like any number: they lend nothing to patterns, and score by
+    the word before alone, the mean of all their places.
     """
-    nodes = written(instances.groupBy("patterns", "seed").agg(F.count(F.lit(1)).alias("n")), f"{work}/nodes")
-    scored = nodes.withColumn("score", F.col("seed").cast("double"))
+    links = written(instances.groupBy("value", "telling", "patterns", "seed").agg(F.count(F.lit(1)).alias("n")), f"{work}/links")
+    others = links.filter("not seed")
+    lent = F.when(F.col("seed") | F.col("telling"), F.col("n")).otherwise(0).alias("n")
+    scored = links.select("patterns", lent, F.col("seed").cast("double").alias("score"))
     for turn in range(ROUNDS):
-        links = scored.select("n", "score", F.explode("patterns").alias("pattern"))
-        patterns = links.groupBy("pattern").agg((F.sum(F.col("n") * F.col("score")) / (F.sum("n") + PRIOR)).alias("trust"))
-        joined = nodes.select("patterns", "seed", "n", F.explode("patterns").alias("pattern")).join(patterns, "pattern")
+        places = written(scored.groupBy("patterns").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("score")).alias("total")), f"{work}/places-{turn}")
+        each = places.select("patterns", "n", "total", F.explode("patterns").alias("pattern"))
+        trust = each.groupBy("pattern").agg((F.sum("total") / (F.sum("n") + PRIOR)).alias("trust"))
         best = F.slice(F.sort_array(F.collect_list("trust"), asc=False), 1, 2)
-        score = F.when(F.col("seed"), 1.0).otherwise((F.get(best, F.lit(0)) + F.coalesce(F.get(best, F.lit(1)), F.lit(0.0))) / 2)
-        scored = written(joined.groupBy("patterns", "seed", "n").agg(score.alias("score")), f"{work}/scores-{turn}")
-    return scored.filter(~F.col("seed") & (F.col("score") >= LEAST_SCORE)).select("patterns")
+        after = F.col("pattern").startswith("after ")
+        here = each.join(trust, "pattern").groupBy("patterns").agg(
+            ((F.get(best, F.lit(0)) + F.get(best, F.lit(1))) / 2).alias("here"),
+            F.max(F.when(after, F.col("trust"))).alias("by_word"),
+        )
+        score = F.when(F.first("telling"), F.max("here")).otherwise(F.sum(F.col("n") * F.col("by_word")) / F.sum("n"))
+        values = written(others.join(here, "patterns").groupBy("value").agg(score.alias("score")), f"{work}/values-{turn}")
+        seeds = links.filter("seed").select("patterns", "n", F.lit(1.0).alias("score"))
+        scored = seeds.unionByName(others.join(values, "value").select("patterns", lent, "score"))
+    return values.filter(F.col("score") >= LEAST_SCORE).select("value")
 
 
 def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -133,8 +146,8 @@ def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     words = F.when(F.col("text").rlike("[0-9]"), F.transform(matches(F.col("text"), INSTANCE, 4), around))
     spans = written(texts.select("id", F.monotonically_increasing_id().alias("row"), known_spans(F.col("text")).alias("known"), words.alias("words")), f"{work}/spans")
     instances = _instances(spans.withColumn("id", F.col("row")).filter("words is not null"))
-    trusted = trusted_patterns(instances, work)
-    more = instances.filter("not seed").join(trusted, "patterns").groupBy(F.col("id").alias("row")).agg(
+    trusted = trusted_values(instances, work)
+    more = instances.filter("not seed").join(trusted, "value").groupBy(F.col("id").alias("row")).agg(
         F.collect_list(F.struct("start", F.lit(4).alias("kind"), "end")).alias("more")
     )
     known = F.transform("known", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
