@@ -33,3 +33,13 @@ def test_templates_of_bad_branches_are_rejected(spark):
         assert got[k].verdict == ("block" if bad else "allow")
     assert got[0].template == "/casino/*/*" and got[61].template == "/*/*/*"
     assert judge(urls.limit(0), [], "page_id", "url", "bad").count() == 0
+
+
+def test_small_and_deep_branches_keep_their_template(spark):
+    rows = [("wide.net", f"/s{k}/{i}", k < 40 if i else None) for k in range(80) for i in range(20)]
+    rows += [("deep.net", f"/a/b/c/d/e/{'bad' if i % 2 else 'fine'}/{i}", bool(i % 2) if i > 1 else None) for i in range(60)]
+    urls = spark.createDataFrame([(k, f"http://{h}{p}", b) for k, (h, p, b) in enumerate(rows)], "id long, url string, label boolean")
+    got = {r.id: r for r in judge(urls, [], "id", "url", "label").collect()}
+    for k, (host, path, _) in enumerate(rows):
+        bad = "/bad/" in path if host == "deep.net" else int(path.split("/")[1][1:]) < 40
+        assert got[k].verdict == ("block" if bad else "allow"), (path, got[k])

@@ -1,14 +1,15 @@
 """Judging urls by rules and, where no rule fits, by the path templates of their host.
 
 Templates grow level by level below every host. A path segment stays in the template if many of its
-siblings' urls share it and its labelled urls are blocked at a higher rate than its siblings'; all
-other siblings are alike in that and merge into one wildcard. A template is rejected when the smoothed share of blocked
+siblings' urls share it, or it has enough labels of its own, and its labelled urls are blocked at a
+higher rate than its siblings'; all other siblings are alike in that and merge into one wildcard. A template is rejected when the smoothed share of blocked
 urls among its labelled ones is high enough.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 from vitrine.session import new_run_dir, written
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Levels below the host; what lies deeper belongs to the template of its first levels.
+# Levels below the host that every template names; deeper ones only as far as segments stay there.
 LEVELS = 4
 LEAST_SHARE = 0.02
 LEAST_DIFFERENCE = 1.96  # standard errors
+MOST_CHANCE = 0.025  # that any sibling of a small share is blocked as often by chance
 PRIOR_URLS = 5.0
 LEAST_PURITY = 0.8
 
@@ -61,24 +63,34 @@ def with_templates(urls: DataFrame, levels: int = LEVELS) -> DataFrame:
     out = urls.withColumn("template", F.lit(""))
     labelled, blocked = F.count("blocked"), F.count(F.when(F.col("blocked"), 1))
     work = new_run_dir(urls.sparkSession, "url-templates")
-    for level in range(levels):
-        # Each level reads its rows twice; written, they are computed once.
+    for level in count():
+        # Each level reads its rows more than once; written, they are computed once.
         out = written(out, f"{work}/{level}").withColumn("segment", F.get(segments, F.lit(level)))
+        if level >= levels:
+            mixed = out.filter("segment is not null").groupBy("host", "template").agg(labelled.alias("m"), blocked.alias("b"))
+            if mixed.filter("b > 0 and b < m").isEmpty():
+                break
         nodes = out.filter("segment is not null").groupBy("host", "template", "segment").agg(
             F.count(F.lit(1)).alias("n"), labelled.alias("m"), blocked.alias("b")
         )
-        above = nodes.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("n", "m", "b")])
+        above = nodes.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("n", "m", "b")], F.count(F.lit(1)).alias("siblings"))
         others, pooled = F.col("all_m") - F.col("m"), F.try_divide("all_b", "all_m")
         error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), "m") + F.try_divide(F.lit(1), others)))
         differs = F.try_divide("b", "m") - F.try_divide(F.col("all_b") - F.col("b"), others) > LEAST_DIFFERENCE * error
+        # Chernoff's bound on as many blocked urls at the pooled rate, for all siblings together.
+        rate = F.try_divide("b", "m")
+        surprise = F.col("m") * (rate * F.ln(rate / pooled) + F.when(rate < 1, (1 - rate) * F.ln((1 - rate) / (1 - pooled))).otherwise(0.0))
+        telling = (F.col("n") >= LEAST_SHARE * F.col("all_n")) | (surprise >= F.ln(F.col("siblings") / MOST_CHANCE))
         kept = (
             nodes.join(above, ["host", "template"])
-            .filter((F.col("n") >= LEAST_SHARE * F.col("all_n")) & (pooled > 0) & (pooled < 1) & differs)
+            .filter("b > 0 and all_b < all_m")
+            .filter(differs & telling)
             .select("host", "template", "segment", F.lit(True).alias("kept"))
         )
         step = F.when(F.col("segment").isNull(), "").when(F.col("kept"), F.concat(F.lit("/"), "segment")).otherwise("/*")
         out = out.join(kept, ["host", "template", "segment"], "left").withColumn("template", F.concat("template", step)).drop("segment", "kept")
-    return out
+    named = rf"^((?:/[^/]*){{{levels}}}.*?)(?:/\*)+$"
+    return out.withColumn("template", F.regexp_replace("template", named, "$1")).drop("segment")
 
 
 def judge(urls: DataFrame, rules: list[Rule], id_col: str, url_col: str, label_col: str | None = None) -> DataFrame:
