@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontamination, language, language_model, mixing, personal_data, simhash, toxicity, url_templates, vector_search, warc
+from vitrine.llm import decontamination, hard_negatives, language, language_model, mixing, personal_data, simhash, toxicity, url_templates, vector_search, warc
+from vitrine.llm.vector_blocks import whole_numbers
 from vitrine.session import new_run_dir
 
 Rule = url_templates.Rule
@@ -111,3 +112,13 @@ def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, radius=2)
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector: vectors of other labels that score 30 to 90 percent of its best matches.
+
+    Every seventh vector counts under the next of the ten labels, as if it had been mislabelled.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), whole_numbers(F.col("embedding"), 256).alias("vector"))
+    return hard_negatives.mine(rows.filter("id % 100 = 0"), rows)

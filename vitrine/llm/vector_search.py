@@ -1,28 +1,25 @@
 """Exact top-k search by inner product.
 
-Vectors are sorted by length and packed into buckets. Blocks of queries meet the buckets from the
-longest vectors down, each query keeping its k best. Its k-th best product, divided by its own length
-and the bucket's longest, is the cosine it still needs there. Above 1 the query skips the bucket. A
-high cosine is hard to reach, so only vectors whose value in the query's strongest coordinate allows
-it are multiplied; for lower ones, only vectors that are long enough.
+Blocks of vectors of like length meet the queries from the longest vectors down, each query keeping its
+k best. Its k-th best product, divided by its own length and the block's longest, is the cosine it still
+needs there. Above 1 the query skips the block. A high cosine is hard to reach, so only vectors whose
+value in the query's strongest coordinate allows it are multiplied; for lower ones, only vectors that
+are long enough.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_ROWS = 2048
-QUERY_ROWS = 1024
-# Buckets that one task walks through for a block of queries.
-BUCKETS_PER_TASK = 32
+from vitrine.llm.vector_blocks import Best, Block, packed, products, reach, walk, whole_numbers
+from vitrine.session import new_run_dir
+
 # From this local cosine on, a coordinate rules out more vectors than length does.
 COORDINATE_COSINE = 0.8
-PACKED = "longest double, ids binary, vectors binary, width int"
+# So many vectors come first, then twice as many each time: early ones set the scores that later ones need.
+FIRST_ROWS = 64
 
 
 def quantized(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
@@ -30,120 +27,48 @@ def quantized(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> D
 
     Vectors that are null, or hold a null or non-finite component, are left out, as are null ids.
     """
-    rows = vectors.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{vector_col}`").cast("array<double>").alias("x"))
-    sound = F.forall("x", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return rows.filter(F.col("id").isNotNull() & F.col("x").isNotNull() & sound).select(
-        "id", F.transform("x", lambda x: F.floor(x * scale).cast("long")).alias("vector")
-    )
-
-
-def _pack(rows_at_once: int):
-    """Pack rows ``id, vector`` into blocks; vectors are filled up with zeros to one width."""
-
-    def block(ids: list[int], vectors: list[list[int]]) -> tuple:
-        width = max(map(len, vectors))
-        order = np.argsort(np.array(ids, np.int64), kind="stable")
-        matrix = np.array([v + [0] * (width - len(v)) for v in vectors], np.int64).reshape(len(ids), width)[order]
-        longest = float(np.sqrt((matrix.astype(float) ** 2).sum(axis=1).max()))
-        return longest, np.array(ids, np.int64)[order].tobytes(), matrix.tobytes(), width
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for low in range(0, batch.num_rows, rows_at_once):
-                part = batch.slice(low, rows_at_once)
-                out.append(block(part.column(0).to_pylist(), part.column(1).to_pylist()))
-            if out:
-                kinds = (pa.float64(), pa.binary(), pa.binary(), pa.int32())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)], names=["longest", "ids", "vectors", "width"])
-
-    return pack
-
-
-class _Block:
-    """The best ``k`` matches of a block of queries among the buckets seen so far."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
-        self.ids, self.vectors, self.k = ids, vectors, k
-        self.lengths = np.maximum(np.sqrt((vectors.astype(float) ** 2).sum(axis=1)), 1e-12)
-        self.needed = np.full(len(ids), -np.inf)
-        self.best = [np.zeros(0, np.int64)] * 3  # query row, vector id, score
-
-    def meet(self, longest: float, ids: np.ndarray, vectors: np.ndarray) -> None:
-        width = max(vectors.shape[1], self.vectors.shape[1])
-        vectors, own = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (vectors, self.vectors))
-        slack = 1 - 1e-9
-        cosine = np.where(self.needed > 0, self.needed / (self.lengths * max(longest, 1e-12)) * slack, self.needed)
+    rows = vectors.select(F.col(f"`{id_col}`").cast("long").alias("id"), whole_numbers(F.col(f"`{vector_col}`"), scale).alias("vector"))
+    return rows.filter("id is not null and vector is not null")
+
+
+class _Search:
+    """The best ``k`` matches of some queries among the vectors met so far."""
+
+    def __init__(self, queries: Block, k: int):
+        self.queries, self.best, self.seen = queries, Best(np.full(len(queries), -np.inf), k), 0
+
+    def meet(self, block: Block) -> None:
+        low = 0
+        while low < len(block):
+            part = block.rows(slice(low, low + max(FIRST_ROWS, self.seen)))
+            self._meet(part)
+            low += len(part)
+            self.seen += len(part)
+
+    def _meet(self, block: Block) -> None:
+        needed, slack = self.best.needed, 1 - 1e-9
+        cosine = np.where(needed > 0, needed / (self.queries.lengths * block.lengths.max()) * slack, -1.0)
         by_length = np.flatnonzero(cosine < COORDINATE_COSINE)
-        small = max(np.abs(own).max(initial=0), np.abs(vectors).max(initial=0)) ** 2 * max(1, width) < 2**53
-        exact = (lambda m: m.astype(np.float64)) if small else (lambda m: m)
-        lengths = np.sqrt((vectors.astype(float) ** 2).sum(axis=1))
-        found = []
         if len(by_length):
-            enough = (self.needed[by_length] / self.lengths[by_length]).min()
-            columns = np.flatnonzero(lengths >= enough * slack) if enough > 0 else np.arange(len(ids))
-            scores = exact(own[by_length]) @ exact(vectors[columns]).T
-            found.append(self._best_of(by_length, ids[columns], scores))
-        unit = vectors / np.maximum(lengths, 1e-12)[:, None]
-        for q in np.flatnonzero((cosine >= COORDINATE_COSINE) & (cosine <= 1)):
-            f = int(np.abs(own[q]).argmax())
-            mine, c = own[q, f] / self.lengths[q], cosine[q]
-            reach = np.sqrt((1 - mine**2) * (1 - c**2)) if abs(mine) < 1 else 0.0
-            # Cosine c or more needs the other unit vector's coordinate within an arc around mine.
-            low = mine * c - reach if mine > -c else -1.0
-            high = mine * c + reach if mine < c else 1.0
-            columns = np.flatnonzero((unit[:, f] >= low - 1e-9) & (unit[:, f] <= high + 1e-9))
-            if len(columns):
-                found.append(self._best_of(np.array([q]), ids[columns], exact(own[[q]]) @ exact(vectors[columns]).T))
-        self._merge(found)
-
-    def _best_of(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> list[np.ndarray]:
-        """Up to k rows of each query that can be among its best; ``ids`` ascend, so ties fall right."""
-        if not len(ids):
-            return [np.zeros(0, np.int64)] * 3
-        other = self.ids[rows, None] != ids
-        least = self.needed[rows]
-        if len(ids) > self.k + 1:  # one of the k + 1 highest may be the query itself
-            least = np.maximum(least, np.partition(scores, -self.k - 1, axis=1)[:, -self.k - 1])
-        tied = (scores == least[:, None]) & other
-        keep = ((scores > least[:, None]) & other) | (tied & (np.cumsum(tied, axis=1) <= self.k))
-        q, c = np.nonzero(keep)
-        return [rows[q], ids[c], scores[q, c].astype(np.int64)]
-
-    def _merge(self, found: list[list[np.ndarray]]) -> None:
-        query, ids, scores = (np.concatenate(c) for c in zip(self.best, *found, strict=True))
-        order = np.lexsort((ids, -scores, query))
-        query, ids, scores = query[order], ids[order], scores[order]
-        rank = np.arange(len(query)) - np.searchsorted(query, query)
-        keep = rank < self.k
-        self.best = [query[keep], ids[keep], scores[keep]]
-        last = rank == self.k - 1
-        self.needed[query[last]] = scores[last]
-
-    def result(self) -> pa.RecordBatch:
-        query, ids, scores = self.best
-        return pa.RecordBatch.from_arrays([pa.array(self.ids[query]), pa.array(ids), pa.array(scores)], names=["query_id", "id", "score"])
-
-
-def _search(k: int):
-    """Walk rows ``block, stripe, queries, longest, ids, vectors, width`` in sorted order."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = None
-        for batch in batches:
-            for _, _, queries, longest, ids, vectors, width in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                ids = np.frombuffer(ids, np.int64)
-                vectors = np.frombuffer(vectors, np.int64).reshape(len(ids), width)
-                if queries:
-                    if block is not None:
-                        yield block.result()
-                    block = _Block(ids, vectors, k)
-                else:
-                    block.meet(longest, ids, vectors)
-        if block is not None:
-            yield block.result()
-
-    return search
+            enough = (needed[by_length] / self.queries.lengths[by_length]).min() * slack
+            self._multiply(by_length, block.rows(block.lengths >= enough) if enough > block.lengths.min() else block)
+        by_coordinate = np.flatnonzero((cosine >= COORDINATE_COSINE) & (cosine <= 1))
+        for q in by_coordinate:
+            unit = self.queries.units[q, : block.vectors.shape[1]]
+            f = int(np.abs(unit).argmax()) if len(unit) else None
+            if f is not None:
+                low, high = reach(unit[f], cosine[q])
+                self._multiply(np.array([q]), block.rows((block.units[:, f] >= low) & (block.units[:, f] <= high)))
+
+    def _multiply(self, queries: np.ndarray, block: Block) -> None:
+        scores = products(self.queries.rows(queries), block)
+        q, v = np.nonzero(scores >= self.best.needed[queries][:, None])
+        row, ids = queries[q], block.ids[v]
+        other = self.queries.ids[row] != ids
+        self.best.add(row[other], ids[other], scores[q, v][other])
+
+    def result(self) -> tuple:
+        return self.queries.ids[self.best.slot], self.best.ids, self.best.scores
 
 
 def top_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
@@ -151,23 +76,16 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
 
     Both tables hold ``id, vector`` (integers); a vector with the query's own id is no candidate. Ties
     go to the smaller id, ranks start at 1, and a query has fewer rows only if there are fewer
-    candidates. Ids must be unique; shorter vectors count as filled up with zeros. Scores are exact
-    while products fit a long. Empty tables give no rows.
+    candidates. Rows that repeat an id are separate candidates; of queries with one id, that with the
+    smallest vector counts. Shorter vectors count as filled up with zeros. Scores are exact while
+    products fit a long. Null ids and vectors are ignored, as are other columns. Empty tables give no rows.
     """
-    n_vectors, n_queries = vectors.count(), queries.count()
-    buckets, blocks = -(-n_vectors // BUCKET_ROWS) or 1, -(-n_queries // QUERY_ROWS) or 1
-    stripes = -(-buckets // BUCKETS_PER_TASK)
-    squares = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
-    ranged = vectors.withColumn("squares", squares).repartitionByRange(buckets, F.desc("squares"), "id").select("id", "vector")
-    packed = ranged.mapInArrow(_pack(BUCKET_ROWS), PACKED).withColumn("stripe", F.pmod(F.xxhash64("ids"), F.lit(stripes)))
-    asked = queries.select("id", "vector").repartitionByRange(blocks, "id").mapInArrow(_pack(QUERY_ROWS), PACKED).withColumn("block", F.xxhash64("ids"))
-    numbers = [r.block for r in asked.select("block").collect()]  # one number per thousand queries
-    row = ["block", "stripe", "queries", "longest", "ids", "vectors", "width"]
-    both = asked.withColumn("stripe", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(stripes - 1).cast("long")))).withColumn("queries", F.lit(True)).select(row).unionByName(
-        packed.withColumn("block", F.explode(F.array(*map(F.lit, numbers)).cast("array<long>"))).withColumn("queries", F.lit(False)).select(row)
-    )
-    met = both.repartition(max(1, len(numbers) * stripes), "block", "stripe").sortWithinPartitions("block", "stripe", F.desc("queries"), F.desc("longest"))
-    found = met.mapInArrow(_search(k), "query_id long, id long, score long")
+    work = new_run_dir(vectors.sparkSession, "vector-search")
+    none = F.array().cast("array<long>").alias("facts")
+    as_rows = lambda df: df.select("id", none, F.col("vector").cast("array<long>").alias("vector")).filter("id is not null and vector is not null")
+    candidates = packed(as_rows(vectors), f"{work}/vectors")
+    asked = packed(as_rows(queries.groupBy("id").agg(F.min("vector").alias("vector"))), f"{work}/queries")
+    found = walk(asked, candidates, lambda block: _Search(block, k), "query_id long, id long, score long")
     best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("low"), "id"))), 1, k)
     ranked = found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("at", "hit"))
     return ranked.select("query_id", (F.col("at") + 1).alias("rank"), "hit.id", (-F.col("hit.low")).alias("score"))
