@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontamination, hard_negatives, language, language_model, mixing, personal_data, simhash, toxicity, url_templates, vector_search, warc
-from vitrine.llm.vector_blocks import whole_numbers
+from vitrine.llm import decontamination, language, language_model, mixing, personal_data, sharding, simhash, toxicity, url_templates, vector_search, warc
 from vitrine.session import new_run_dir
 
 Rule = url_templates.Rule
@@ -114,11 +113,18 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, radius=2)
 
 
-def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every hundredth vector: vectors of other labels that score 30 to 90 percent of its best matches.
-
-    Every seventh vector counts under the next of the ten labels, as if it had been mislabelled.
-    """
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    rows = _table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), whole_numbers(F.col("embedding"), 256).alias("vector"))
-    return hard_negatives.mine(rows.filter("id % 100 = 0"), rows)
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to 24 shards of near equal bytes, alike in language and length, and list what these hold."""
+    length = F.log1p(F.octet_length("text"))
+    alike = {"lang": sharding.text_place(F.col("lang")), "length": length}
+    found = sharding.shard(_table(spark, data_dir, "documents"), new_run_dir(spark, "shards"), 24, dimensions=alike)
+    text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    return found.select(
+        "doc_id",
+        (F.octet_length(text) + sharding.ROW_BYTES).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
