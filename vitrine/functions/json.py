@@ -43,7 +43,7 @@ _END = "_line_end"
 def line_elements(line: Column, fields: str = "") -> Column:
     """Parse a line with the text ``fields`` (DDL) for :func:`complete_object`."""
     framed = F.concat(F.lit("["), line, F.lit(f',{{"{_END}":"'), F.md5(line.cast("binary")), F.lit('"}]'))
-    return F.from_json(framed, f"array<struct<{fields + ',' if fields else ''}`{_END}`:string>>", {"allowSingleQuotes": "false"})
+    return F.from_json(framed, f"array<struct<{fields + ',' if fields else ''}`{_END}`:string>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def complete_object(elements: Column, line: Column) -> Column:

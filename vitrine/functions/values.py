@@ -108,8 +108,7 @@ def na_to_null(text: Column) -> Column:
 
 def zone_offset_text(instant: Column, zone: str = SITE_ZONE) -> Column:
     """UTC offset of ``zone`` at ``instant`` as ``+hhmm`` / ``-hhmm`` (no colon)."""
-    utc_wall = F.convert_timezone(None, F.lit("UTC"), instant.cast("timestamp_ntz"))
-    seconds = F.timestamp_diff("SECOND", utc_wall, local_wall_time(instant, zone))
+    seconds = F.floor((F.unix_micros(F.from_utc_timestamp(instant, zone)) - F.unix_micros(instant)) / 1_000_000)
     minutes = F.abs(F.floor(seconds / 60)).cast("int")
     sign = F.when(seconds < 0, F.lit("-")).otherwise(F.lit("+"))
     hours = F.lpad(F.floor(minutes / 60).cast("string"), 2, "0")
