@@ -33,6 +33,41 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+# How often a row stands in a table that keeps equal rows once.
+COPIES_COL = "n_copies"
+# So many copies of a row are made in one go; more of them are dealt to several tasks.
+COPIES_AT_ONCE = 100_000
+
+
+def counted(df: DataFrame) -> DataFrame:
+    """``df`` with ``n_copies`` = 1, for tables that :func:`upsert_counted` merges into."""
+    return df.withColumn(COPIES_COL, F.lit(1).cast("long"))
+
+
+def all_copies(df: DataFrame) -> DataFrame:
+    """Every row as often as its ``n_copies`` says; tables without that column as they are."""
+    if COPIES_COL not in df.columns:
+        return df
+    before = F.explode(F.sequence(F.lit(0), F.col(COPIES_COL) - 1, F.lit(COPIES_AT_ONCE)))
+    parts = df.filter(F.col(COPIES_COL) > 1).withColumn("_before", before).repartition(F.struct(*df.columns, "_before"))
+    now = F.least(F.col(COPIES_COL) - F.col("_before"), F.lit(COPIES_AT_ONCE)).cast("int")
+    repeated = parts.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), now))).drop("_copy", "_before")
+    return df.filter(F.col(COPIES_COL) == 1).unionByName(repeated).drop(COPIES_COL)
+
+
+def upsert_counted(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """:func:`upsert` for a target that keeps equal rows once, with ``n_copies``; ``source`` has no such column.
+
+    All rows of a matching key become equal, so they are kept as one: a listing with a tenth of the rows
+    costs one row in every later merge. Only counts per matching key are shuffled.
+    """
+    keys = source.select(key)
+    rest = target.join(keys, key, "left_anti")
+    copies = target.select(key, COPIES_COL).join(keys, key, "left_semi").groupBy(key).agg(F.sum(COPIES_COL).alias(COPIES_COL))
+    rows = source.join(copies, key, "left").withColumn(COPIES_COL, F.coalesce(COPIES_COL, F.lit(1)).cast("long"))
+    return rest.select(target.columns).unionByName(rows.select(target.columns))
+
+
 def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Merge ``source`` (at most one row per non-null key) into ``target`` by ``key``.
 

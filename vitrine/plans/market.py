@@ -9,11 +9,11 @@ from vitrine.operators import presence as P
 from vitrine.operators import quality as Q
 from vitrine.operators import rents as R
 from vitrine.operators.history import listing_sightings
-from vitrine.operators.merge import dedup_by_key, newest_file_first
+from vitrine.operators.merge import all_copies, dedup_by_key, newest_file_first
 from vitrine.plans.records import landed_records
 from vitrine.schemas import BRONZE_COLUMNS
 from vitrine.session import new_run_dir, new_table_name, written
-from vitrine.sources.tables import BUCKET_COL, append_new, buckets_for, create_bucketed_table, input_bytes, merge_into_bucketed, read_table
+from vitrine.sources.tables import append_new, buckets_for, create_bucketed_table, current_rows, input_bytes, merge_into_bucketed, read_table
 
 
 def crawl_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +43,9 @@ def retire_vanished(spark: SparkSession, table: str, table_root: str, archive: s
     listing that the table held before. Rows are archived before they leave the table, and rows already in
     the archive are not added again, so a job that stopped in between can simply be repeated.
     """
-    report = written(P.presence_report(spark.table(table), found), f"{new_run_dir(spark, 'retired')}/report")
+    report = written(P.presence_report(all_copies(current_rows(spark, table)), found), f"{new_run_dir(spark, 'retired')}/report")
     vanished = report.filter("status = 'vanished'").select("cod_anuncio")
-    leaving = spark.table(table).drop(BUCKET_COL).join(vanished, "cod_anuncio", "left_semi")
+    leaving = current_rows(spark, table).join(vanished, "cod_anuncio", "left_semi")
     append_new(spark, archive, leaving, "cod_anuncio", ["cod_anuncio", "ingestion_time"])
     merge_into_bucketed(
         spark, table, table_root, leaving, "cod_anuncio", lambda target, gone: target.join(gone.select("cod_anuncio").distinct(), "cod_anuncio", "left_anti")

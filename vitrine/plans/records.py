@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from vitrine.functions.json import price_strings, typed_lists
 from vitrine.operators import history as H
 from vitrine.operators import quality as Q
-from vitrine.operators.merge import dedup_by_key, newest_file_first, upsert
+from vitrine.operators.merge import all_copies, counted, dedup_by_key, newest_file_first, upsert_counted
 from vitrine.operators.transform import apply_sql, bronze_listing_sql, stamp, with_local_time
 from vitrine.schemas import BRONZE_COLUMNS, RECORD_FIELDS
-from vitrine.session import new_run_dir, new_table_name
+from vitrine.session import new_run_dir, new_table_name, written
 from vitrine.sources.landing import keep_schema, lines_top_level_fields, parse_landed_lines
-from vitrine.sources.tables import buckets_for, create_bucketed_table, input_bytes, merge_into_bucketed, read_table
+from vitrine.sources.tables import buckets_for, create_bucketed_table, current_rows, input_bytes, merge_into_bucketed, read_table
 
 SCAN_COLUMNS = ["file_name", *RECORD_FIELDS, "link", "corrupt_record"]
 
@@ -64,12 +64,12 @@ def upsert_delivery(spark: SparkSession, data_dir: str, instant: dt.datetime | N
     table = new_table_name("bronze_listings")
     root = f"{work}/table"
     target = read_table(spark, data_dir, "bronze_listings").select(*BRONZE_COLUMNS)
-    create_bucketed_table(target, table, root, "cod_anuncio", buckets_for(input_bytes(target)))
+    create_bucketed_table(counted(target), table, root, "cod_anuncio", buckets_for(input_bytes(target)))
     recs = landed_records(spark, data_dir)
     deduped = dedup_by_key(recs, ["cod_anuncio"], newest_file_first()).select(*RECORD_FIELDS)
     source = stamp(apply_sql(deduped, bronze_listing_sql()), instant).select(*BRONZE_COLUMNS)
-    merged = merge_into_bucketed(spark, table, root, source, "cod_anuncio", lambda target, src: upsert(target, src, "cod_anuncio"))
-    return merged.select(*BRONZE_COLUMNS)
+    merge_into_bucketed(spark, table, root, source, "cod_anuncio", lambda target, src: upsert_counted(target, src, "cod_anuncio"))
+    return all_copies(current_rows(spark, table)).select(*BRONZE_COLUMNS)
 
 
 def json_schema_infer(spark: SparkSession, data_dir: str, schema_location: str | None = None) -> DataFrame:
@@ -135,11 +135,14 @@ def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 history of listing records, written as a table and returned."""
-    versions = H.listing_versions(_sightings(spark, data_dir))
-    location = f"{new_run_dir(spark, 'listing_versions')}/history"
-    versions.write.parquet(location)
-    return spark.read.parquet(location)
+    """Type-2 history of listing records: written for the earlier half of the time, then extended by the later one."""
+    work = new_run_dir(spark, "listing_versions")
+    seen = written(_sightings(spark, data_dir), f"{work}/sightings")
+    seconds = F.col("seen_at").cast("double")
+    middle = seen.agg((F.min(seconds) + F.max(seconds)) / 2).first()[0]
+    earlier = seconds <= (middle or 0)
+    first = written(H.listing_versions(seen.filter(earlier)), f"{work}/first")
+    return written(H.extend_history(first, seen.filter(~earlier)), f"{work}/history").drop("crawl_id")
 
 
 # DuckDB statements over a view named ``landing_lines`` (and ``crawls``). A line is a record when

@@ -10,6 +10,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vitrine.session import new_run_dir, written
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,12 +34,15 @@ def overwrite_table(df: DataFrame, name: str, table_root: str) -> DataFrame:
     return spark.table(name)
 
 
-# Key-hash buckets: a delivery rewrites only the buckets its keys fall in.
+# Key-hash buckets: a delivery rewrites only the buckets its keys fall in. The partition value also tells
+# which rewrite wrote the bucket: bucket + buckets * rewrite. The highest value of a bucket holds its rows.
 BUCKET_COL = "key_bucket"
 DEFAULT_BUCKETS = 64
 # Sizing rule for new tables: at most this many bytes of input per bucket. A merge rewrites whole
 # buckets, so larger ones cost more per delivery and smaller ones more catalog entries.
 BYTES_PER_BUCKET = 256 << 20
+# So many partitions still fit one catalog statement; buckets of larger tables hold more bytes.
+MAX_BUCKETS = 4096
 
 
 def stored_bytes(spark: SparkSession, paths: list[str]) -> int:
@@ -53,9 +59,9 @@ def stored_bytes(spark: SparkSession, paths: list[str]) -> int:
 
 
 def buckets_for(size_bytes: int) -> int:
-    """Bucket count for a table of about ``size_bytes``: ~256 MB per bucket, power of two."""
+    """Bucket count for a table of about ``size_bytes``: ~256 MB per bucket, power of two, ``MAX_BUCKETS`` at most."""
     wanted = max(1, -(-size_bytes // BYTES_PER_BUCKET))
-    return 1 << (wanted - 1).bit_length()
+    return min(MAX_BUCKETS, 1 << (wanted - 1).bit_length())
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -66,9 +72,7 @@ def input_bytes(df: DataFrame) -> int:
 
 def key_bucket(key, buckets: int = DEFAULT_BUCKETS):
     """Bucket of a key: ``pmod(xxhash64(key), buckets)`` (null keys share one bucket)."""
-    from pyspark.sql import functions as F
-
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
 def _write_buckets(df: DataFrame, table_root: str) -> str:
@@ -99,43 +103,64 @@ def table_buckets(spark: SparkSession, name: str) -> int:
     return DEFAULT_BUCKETS
 
 
+def _partitions(spark: SparkSession, name: str) -> list[int]:
+    return [int(p.split("=", 1)[1]) for (p,) in spark.sql(f"SHOW PARTITIONS {name}").collect()]
+
+
+def _newest(partitions: list[int], buckets: int) -> dict[int, int]:
+    """The partition that holds each bucket's rows. Older ones are left if a merge stopped before dropping them."""
+    return {p % buckets: p for p in sorted(partitions)}
+
+
+def _in_partitions(spark: SparkSession, name: str, partitions: list[int]) -> DataFrame:
+    return spark.table(name).filter(F.col(BUCKET_COL).isin(partitions)).drop(BUCKET_COL)
+
+
+def current_rows(spark: SparkSession, name: str) -> DataFrame:
+    """All rows of the bucketed table ``name``, without its partition column."""
+    partitions = _partitions(spark, name)
+    newest = list(_newest(partitions, table_buckets(spark, name)).values())
+    return spark.table(name).drop(BUCKET_COL) if len(newest) == len(partitions) else _in_partitions(spark, name, newest)
+
+
+def _staged(df: DataFrame, key: str, buckets: int) -> tuple[DataFrame, list[int]]:
+    """A delivery written once, with its bucket column, and the buckets it touches."""
+    rows = written(df.withColumn(BUCKET_COL, key_bucket(F.col(key), buckets)), f"{new_run_dir(df.sparkSession, 'delivery')}/rows")
+    return rows, sorted(r[0] for r in rows.select(BUCKET_COL).distinct().collect())
+
+
 def merge_into_bucketed(spark: SparkSession, name: str, table_root: str, source: DataFrame, key: str, merge) -> DataFrame:
     """Merge ``source`` into the bucketed table ``name``, rewriting only the touched buckets.
 
-    ``merge(target_part, source)`` returns the new content of the touched buckets. The buckets a
-    delivery touches are at most the bucket count, so their list is gathered on the driver; the
-    target is read with partition pruning, the result written to a fresh folder, and each touched
-    partition is pointed at its new folder. Untouched buckets are neither read nor written.
+    ``merge(target_part, source)`` returns the new content of the touched buckets. The source is computed
+    once. The target is read with partition pruning and the result written to a fresh folder; one statement
+    adds its partitions and another drops those they replace, however many there are. A merge that stopped
+    between the two leaves older partitions behind: :func:`current_rows` and the next merge pass over them.
     """
-    from pyspark.sql import functions as F
-
     buckets = table_buckets(spark, name)
-    src = source.withColumn(BUCKET_COL, key_bucket(source[key], buckets))
-    touched = sorted(r[0] for r in src.select(BUCKET_COL).distinct().collect())
+    src, touched = _staged(source, key, buckets)
     if not touched:
         return spark.table(name)
-    target = spark.table(name).filter(F.col(BUCKET_COL).isin(touched))
-    merged = merge(target, src.select(*target.columns))
-    location = _write_buckets(merged.select(*target.columns), table_root)
-    existing = {int(p.split("=", 1)[1]) for (p,) in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    added = [b for b in touched if b not in existing]
-    for b in touched:
-        if b in existing:
-            spark.sql(f"ALTER TABLE {name} PARTITION ({BUCKET_COL}={b}) SET LOCATION '{location}/{BUCKET_COL}={b}'")
-    if added:
-        parts = " ".join(f"PARTITION ({BUCKET_COL}={b}) LOCATION '{location}/{BUCKET_COL}={b}'" for b in added)
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {parts}")
+    partitions = _partitions(spark, name)
+    newest = _newest(partitions, buckets)
+    first = buckets * (max(partitions, default=0) // buckets + 1)
+    merged = merge(_in_partitions(spark, name, [newest[b] for b in touched if b in newest]), src.drop(BUCKET_COL))
+    location = _write_buckets(merged.withColumn(BUCKET_COL, key_bucket(F.col(key), buckets) + F.lit(first)).select(*spark.table(name).columns), table_root)
+    new = " ".join(f"PARTITION ({BUCKET_COL}={first + b}) LOCATION '{location}/{BUCKET_COL}={first + b}'" for b in touched)
+    spark.sql(f"ALTER TABLE {name} ADD {new}")
+    old = ", ".join(f"PARTITION ({BUCKET_COL}={p})" for p in partitions if p % buckets in set(touched))
+    if old:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {old}")
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
 def rows_near(spark: SparkSession, name: str, keys: DataFrame, key: str) -> DataFrame:
     """The bucketed table's rows in the buckets that ``keys`` fall in; other buckets are not read."""
-    from pyspark.sql import functions as F
-
     buckets = table_buckets(spark, name)
-    touched = sorted(r[0] for r in keys.select(key_bucket(keys[key], buckets).alias("b")).distinct().collect())
-    return spark.table(name).filter(F.col(BUCKET_COL).isin(touched))
+    newest = _newest(_partitions(spark, name), buckets)
+    touched = [r[0] for r in keys.select(key_bucket(keys[key], buckets)).distinct().collect()]
+    return _in_partitions(spark, name, [newest[b] for b in touched if b in newest])
 
 
 def append_new(spark: SparkSession, name: str, rows: DataFrame, key: str, identity: list[str]) -> DataFrame:
@@ -145,15 +170,16 @@ def append_new(spark: SparkSession, name: str, rows: DataFrame, key: str, identi
     those partitions; nothing is rewritten. Repeating the same append adds nothing, so a replayed
     micro-batch is harmless.
     """
-    from pyspark.sql import functions as F
-
     buckets = table_buckets(spark, name)
-    staged = rows.withColumn(BUCKET_COL, key_bucket(rows[key], buckets))
-    touched = sorted(r[0] for r in staged.select(BUCKET_COL).distinct().collect())
+    staged, touched = _staged(rows, key, buckets)
     if not touched:
         return spark.table(name)
-    present = spark.table(name).filter(F.col(BUCKET_COL).isin(touched)).select(*identity)
-    fresh = staged.join(present, identity, "left_anti")
+    newest = _newest(_partitions(spark, name), buckets)
+    present = _in_partitions(spark, name, [newest[b] for b in touched if b in newest]).select(*identity)
+    moved = {b: newest[b] for b in touched if newest.get(b, b) != b}
+    place = F.create_map(*[F.lit(n).cast("long") for pair in moved.items() for n in pair]) if moved else None
+    partition = F.col(BUCKET_COL) if place is None else F.coalesce(F.try_element_at(place, F.col(BUCKET_COL)), F.col(BUCKET_COL))
+    fresh = staged.join(present, identity, "left_anti").withColumn(BUCKET_COL, partition)
     fresh.select(*spark.table(name).columns).write.insertInto(name)
     spark.catalog.refreshTable(name)
     return spark.table(name)

@@ -23,7 +23,7 @@ from vitrine.operators.sequences import hour_chunks, with_previous
 from vitrine.schemas import RAW_RECORD_SCHEMA
 from vitrine.session import new_run_dir, written
 from vitrine.sources.landing import stream_landing
-from vitrine.sources.tables import BUCKET_COL, append_new, buckets_for, create_bucketed_table, input_bytes, merge_into_bucketed, rows_near
+from vitrine.sources.tables import append_new, buckets_for, create_bucketed_table, current_rows, input_bytes, merge_into_bucketed, rows_near
 
 
 def _drain(writer, checkpoint: str) -> None:
@@ -70,7 +70,7 @@ def announce_new_listings(spark: SparkSession, root: str, known_keys: DataFrame,
     _drain(stream_landing(spark, root).writeStream.foreachBatch(apply), checkpoint)
     # Batches write through the stream's own session; drop this session's cached file listing.
     spark.catalog.refreshTable(table)
-    return spark.table(table).filter("first_file is not null").drop(BUCKET_COL)
+    return current_rows(spark, table).filter("first_file is not null")
 
 
 ALERT_SCHEMA = "cod_anuncio string, file_name string, old_aluguel string, new_aluguel string"
@@ -154,10 +154,10 @@ def rent_alerts(spark: SparkSession, root: str, bronze: DataFrame, state_table:
     # Batches write through the stream's own session; drop this session's cached file listings.
     spark.catalog.refreshTable(alerts_table)
     spark.catalog.refreshTable(state_table)
-    return spark.table(alerts_table).drop(BUCKET_COL)
+    return current_rows(spark, alerts_table)
 
 
 def known_rents(spark: SparkSession, state_table: str) -> DataFrame:
-    """The state table's known rent per listing ."""
+    """The state table's known rent per listing."""
     spark.catalog.refreshTable(state_table)
-    return spark.table(state_table).select("cod_anuncio", "aluguel")
+    return current_rows(spark, state_table).select("cod_anuncio", "aluguel")
