@@ -61,3 +61,48 @@ def test_parts_and_edited_items_are_found(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     tests = spark.createDataFrame([(k, " ".join(i)) for k, i in items.items()], "item_id long, text string")
     assert {(r.doc_id, r.item_id): r.matched for r in find_leaks(docs, tests).collect()} == expected
+
+
+def test_a_word_repeated_throughout_a_long_text(spark):
+    run = ["x"] * 9
+    items = {1: ["a", "b", *run, "c", "d"], 2: [*run, "y"], 3: run}
+    docs = [(0, " ".join(["x"] * 200_000)), (1, " ".join(["x"] * 100_000 + items[1] + ["x"] * 50_000)), (2, " ".join(["x", "z"] * 60_000))]
+    tests = spark.createDataFrame([(k, " ".join(i)) for k, i in items.items()], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.matched for r in find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), tests).collect()}
+    assert got == {(0, 2): 9, (0, 3): 9, (1, 1): 13, (1, 2): 9, (1, 3): 9}
+
+
+def most_equal_words(item, doc):
+    """All alignments of all passages of ``item`` with all passages of ``doc``, one cell at a time."""
+    best = 0
+    for first in range(len(item)):
+        # (length of the item's passage, equal words, unequal words) by the document's place
+        row = {(p, 0, 0) for p in range(len(doc) + 1)}
+        cells = {p: {(0, 0)} for p in range(len(doc) + 1)}
+        for n, word in enumerate(item[first:], 1):
+            after = {p: {(e, u + 1) for e, u in cells[p]} for p in cells}
+            for p in range(len(doc)):
+                after[p + 1] |= {(e + (word == doc[p]), u + (word != doc[p])) for e, u in cells[p]}
+            for p in range(len(doc)):
+                after[p + 1] |= {(e, u + 1) for e, u in after[p] if e}
+            cells = {p: {(e, u) for e, u in c if u <= 3} for p, c in after.items()}
+            if n >= min(len(item), 13):
+                best = max([best, *(e for c in cells.values() for e, u in c if 4 * u <= e)])
+    return best
+
+
+def test_equals_brute_force_on_small_alphabets(spark):
+    r = random.Random(8)
+    items = {k: [r.choice("abcdefghijkl") for _ in range(r.randrange(6, 16))] for k in range(8)}
+    docs = {}
+    for k in range(40):
+        text = [r.choice("abcdefghijkl") for _ in range(12)]
+        part = list(items[k % 8])
+        for _ in range(r.randrange(4)):
+            at = r.randrange(len(part))
+            part[at : at + r.randrange(2)] = r.choice(([], ["new"]))
+        docs[k] = text[:6] + part + text[6:]
+    frame = lambda rows, schema: spark.createDataFrame([(k, " ".join(w)) for k, w in rows.items()], schema)
+    got = {(r.doc_id, r.item_id): r.matched for r in find_leaks(frame(docs, "doc_id long, text string"), frame(items, "item_id long, text string")).collect()}
+    expected = {(d, i): most_equal_words(item, doc) for d, doc in docs.items() for i, item in items.items()}
+    assert got == {pair: n for pair, n in expected.items() if n}

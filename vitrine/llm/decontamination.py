@@ -2,8 +2,9 @@
 
 A seed is the hash of four words in a row, one word between them left out or none. If at least four of
 five words of two texts are equal, some stretch of five has one difference at most, so the texts share
-a seed, whether words were replaced, added or left out. Seeds of documents and benchmark items are
-joined, and from every hit the two texts are aligned in both directions. Words are runs of letters and
+a seed, whether words were replaced, added or left out. A bit map of the benchmark's seeds tells which
+documents can hold any; only their seeds are joined with the benchmark's, and from every hit the two
+texts are aligned in both directions. Words are runs of letters and
 digits in lower case. Everything runs as column expressions.
 """
 
@@ -22,6 +23,9 @@ LEAST_SHARE = 0.8
 LEAST_PASSAGE = 13
 # Up to this many seeds the benchmark side is sent to every task; beyond, both sides are shuffled.
 BROADCAST_SEEDS = 2_000_000
+# Bits of the map of seeds, per seed and at most; more bits let fewer other documents pass.
+BITS_PER_SEED = 16
+MOST_BITS = 1 << 26
 # A hit as one number: place in the document times this, plus place in the item.
 PLACE = 1 << 24
 # An alignment as one number: its score times this, plus its equal words.
@@ -33,19 +37,66 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(words: str, short: list[int]) -> Column:
+def _seeds(words: Column, short: list[int]) -> Column:
     """``at, seed`` of all positions; runs of fewer than ``SEED_WORDS`` words only of the lengths ``short``."""
     masks = [*MASKS, *[tuple(range(n)) for n in short]]
 
     def seeds(mask: tuple[int, ...]) -> Column:
         places = F.size(words) - mask[-1]
-        seed = lambda i: F.struct(i.alias("at"), F.xxhash64(*[F.get(F.col(words), i + o) for o in mask]).alias("seed"))
+        seed = lambda i: F.struct(i.alias("at"), F.xxhash64(*[F.get(words, i + o) for o in mask]).alias("seed"))
         none = F.array().cast("array<struct<at:int,seed:bigint>>")
         return F.when(places > 0, F.transform(F.sequence(F.lit(0), places - 1), seed)).otherwise(none)
 
     return F.concat(*map(seeds, masks))
 
 
+def _bit_places(seed: Column, bits: int) -> list[Column]:
+    return [F.pmod(seed, F.lit(bits)), F.pmod(F.shiftright(seed, 32), F.lit(bits))]
+
+
+def _bit_map(seeds: DataFrame, n: int) -> tuple[Column, int]:
+    """A map of ``n`` seeds with two bits each, as numbers of 64 bits, and its size in bits."""
+    bits = min(MOST_BITS, max(64, 1 << (BITS_PER_SEED * n).bit_length()))
+    places = seeds.select(F.explode(F.array(*_bit_places(F.col("seed"), bits))).alias("bit"))
+    cell = F.shiftright("bit", 6)
+    marked = places.groupBy(cell.alias("cell")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("marks"))
+    marks = [0] * (bits // 64)
+    for row in marked.collect():
+        marks[row.cell] = row.marks
+    return F.split(F.lit(",".join(map(str, marks))), ",").cast("array<bigint>"), bits
+
+
+def _marked(seed: Column, marks: Column, bits: int) -> Column:
+    first, second = (F.getbit(F.get(marks, F.shiftright(p, 6).cast("int")), p.bitwiseAND(F.lit(63)).cast("int")) == 1 for p in _bit_places(seed, bits))
+    return first & second
+
+
+def _apart(places: Column, words: Column, reach: int) -> Column:
+    """Places without those whose seed and ``reach`` words on both sides are those of another place.
+
+    All of them would be aligned alike. A word repeated throughout a text has one such place, not thousands.
+    """
+
+    def keyed(s: Column) -> Column:
+        first = F.greatest(s["at"] - reach, F.lit(0))
+        around = F.xxhash64(s["at"] - first, F.slice(words, first + 1, s["at"] - first + reach))
+        return F.struct(s["seed"].alias("seed"), around.alias("around"), s["at"].alias("at"))
+
+    def new(s: Column, i: Column, ordered: Column) -> Column:
+        before = F.get(ordered, i - 1)
+        return (i == 0) | (before["seed"] != s["seed"]) | (before["around"] != s["around"])
+
+    return _let(F.array_sort(F.transform(places, keyed)), lambda ordered: F.filter(ordered, lambda s, i: new(s, i, ordered)))
+
+
+def _window(hit: Column, item: Column) -> list[Column]:
+    """The words of the document before and from ``hit`` on that an alignment with ``item`` can reach."""
+    at, item_at = F.floor(hit / F.lit(PLACE)).cast("int"), (hit % F.lit(PLACE)).cast("int")
+    reach = F.floor(F.size(item) / 4).cast("int")
+    first = F.greatest(at - item_at - reach, F.lit(0))
+    return [F.slice("doc_words", first + 1, at - first), F.slice("doc_words", at + 2, F.size(item) - item_at - 1 + reach)]
+
+
 def _let(value: Column, use) -> Column:
     """``use(value)`` with the value computed once."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
@@ -113,33 +164,41 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     items = items.filter(F.col("item").isNotNull() & (F.coalesce(F.col(f"`{item_text_col}`"), F.lit("")).rlike(r"[\p{L}\p{N}]"))).distinct()
     short = sorted(r[0] for r in items.select(F.size("item_words")).filter(F.size("item_words") < SEED_WORDS).distinct().collect())
     items = items.withColumn("version", F.xxhash64("item_words"))
-    seeds = items.select("item", "version", F.explode(_seeds("item_words", short)).alias("s")).select("item", "version", F.col("s.at").alias("item_at"), "s.seed")
-    if seeds.count() <= BROADCAST_SEEDS:
+    seeds = items.select("item", "version", F.explode(_seeds(F.col("item_words"), short)).alias("s")).select("item", "version", F.col("s.at").alias("item_at"), "s.seed").distinct()
+    work = new_run_dir(docs.sparkSession, "leaks")
+    seeds = written(seeds, f"{work}/seeds")
+    n_seeds = seeds.count()
+    marks, bits = _bit_map(seeds, n_seeds)
+    reach = items.agg(F.coalesce(F.max(F.size("item_words")), F.lit(0))).first()[0] * 5 // 4 + 1
+    if n_seeds <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
     text = F.col(f"`{text_col}`")
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), text.alias("text")).filter("id is not null and text is not null")
-    texts = texts.withColumn("text_version", F.xxhash64("text"))
-    places = texts.withColumn("doc_words", word_hashes(F.col("text"))).select("id", "text_version", F.explode(_seeds("doc_words", short)).alias("s"))
-    hits = places.select("id", "text_version", F.col("s.at").alias("at"), "s.seed").join(seeds, "seed")
+
+    def with_places(words: Column) -> Column:
+        marked = F.filter(_seeds(words, short), lambda s: _marked(s["seed"], marks, bits))
+        return F.struct(words.alias("doc_words"), _apart(marked, words, reach).alias("places"))
+
+    # Written once, the few documents with such places are all that later steps read and shuffle. As a
+    # generator, the condition is not copied into a filter that hashes the words again.
+    found = F.filter(F.array(_let(word_hashes(F.col("text")), with_places)), lambda d: F.size(d["places"]) > 0)
+    places = written(texts.select("id", F.xxhash64("text").alias("text_version"), F.inline(found)), f"{work}/places")
+    hits = places.select("id", "text_version", F.explode("places").alias("s")).select("id", "text_version", F.col("s.at").alias("at"), "s.seed").join(seeds, "seed")
     hits = hits.groupBy("id", "text_version", "item", "version").agg(F.collect_set(F.col("at") * F.lit(PLACE).cast("long") + F.col("item_at")).alias("hits"))
     # Hits one word after another are of one passage; the first of them stands for all.
     hits = hits.withColumn("hits", F.array_except("hits", F.transform("hits", lambda h: h + F.lit(PLACE + 1))))
-    # Written, few hits are sent to the texts instead of shuffling all texts.
-    hits = written(hits, f"{new_run_dir(docs.sparkSession, 'leaks')}/hits")
 
     def around(h: Column) -> Column:
-        at, item_at = F.floor(h / F.lit(PLACE)).cast("int"), (h % F.lit(PLACE)).cast("int")
-        words, item = F.col("doc_words"), F.col("item_words")
-        reach = F.floor(F.size(item) / 4).cast("int")
-        first = F.greatest(at - item_at - reach, F.lit(0))
+        item_at, item = (h % F.lit(PLACE)).cast("int"), F.col("item_words")
+        near_before, near_after = _window(h, item)
         return F.struct(
             F.reverse(F.slice(item, F.lit(1), item_at)).alias("before"),
             F.slice(item, item_at + 2, F.size(item)).alias("after"),
-            F.reverse(F.slice(words, first + 1, at - first)).alias("near_before"),
-            F.slice(words, at + 2, F.size(item) - item_at - 1 + reach).alias("near_after"),
+            F.reverse(near_before).alias("near_before"),
+            near_after.alias("near_after"),
         )
 
-    found = texts.join(hits, ["id", "text_version"]).withColumn("doc_words", word_hashes(F.col("text"))).join(items, ["item", "version"])
+    found = places.drop("places").join(hits, ["id", "text_version"]).join(items, ["item", "version"])
     found = found.select("id", "item", F.size("item_words").alias("words"), F.explode(F.transform("hits", around)).alias("hit"))
     held = found.select("id", "item", "words", _matched(F.col("hit"), least_share).alias("matched")).filter("matched is not null")
     return held.groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col)).agg(F.max("matched").cast("int").alias("matched"), F.max("words").alias("words"))
