@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.operators import gold as G
 from vitrine.operators import model as M
 from vitrine.operators import quality as Q
+from vitrine.operators import search as W
 from vitrine.operators import silver as S
 from vitrine.operators import similarity as SIM
 from vitrine.operators.merge import distinct_rows
@@ -17,6 +19,8 @@ from vitrine.sources.tables import overwrite_table, read_table
 # Filters of the dashboard's example view.
 EXAMPLE_FILTER = {"bairro": "Centro", "kind": "Apartamento", "min_rent": 1000, "max_rent": 3000}
 
+EXAMPLE_SEARCHES = ["casa reformada", "sol da manha, cozinha planejada", "apartamento 3 quartos perto de ESCOLAS"]
+
 
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bronze_listings").select(*BRONZE_COLUMNS)
@@ -130,6 +134,13 @@ def rent_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.cross_fitted_rents(frame)
 
 
+def description_search(spark: SparkSession, data_dir: str, texts: list[str] | None = None) -> DataFrame:
+    """The 20 best listings for each search text, from a word index of all current listings' titles and descriptions."""
+    index = f"{new_run_dir(spark, 'description_search')}/index"
+    W.write_word_index(_silver(spark, data_dir), index, "cod_anuncio", F.concat_ws(" ", "titulo", "descricao"))
+    return W.search(spark, index, texts or EXAMPLE_SEARCHES).withColumnRenamed("id", "cod_anuncio")
+
+
 # DuckDB statements over a view named ``bronze_listings``.
 CURRENT_LISTINGS_SQL = "SELECT DISTINCT * FROM bronze_listings"
 

@@ -12,7 +12,9 @@ from vitrine.functions import fields as X
 from vitrine.operators import listings as L
 from vitrine.operators import pages as P
 from vitrine.operators import quality as Q
-from vitrine.sources.tables import read_table
+from vitrine.session import new_run_dir, new_table_name
+from vitrine.sources.tables import buckets_for, input_bytes, read_table
+from vitrine.streaming.arrivals import PageWatch, alert_late_pages
 
 
 def page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,3 +147,18 @@ SELECT s.search_id,
 FROM searches AS s,
      LATERAL (SELECT generate_series AS page_no FROM generate_series(1, s.max_pages)) AS g
 """
+
+
+def late_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card links whose detail page had not been fetched six hours after a result page showed them."""
+    root = new_run_dir(spark, "late_detail_pages")
+    # Patterns let a table be streamed that is stored as a single file.
+    watch = PageWatch(
+        index_pages=f"{data_dir}/index_pages.parquet*",
+        detail_pages=f"{data_dir}/detail_pages.parquet*",
+        state_table=new_table_name("page_arrivals"),
+        alerts_table=new_table_name("late_pages"),
+        root=root,
+        buckets=buckets_for(input_bytes(read_table(spark, data_dir, "index_pages"))),
+    )
+    return alert_late_pages(spark, watch)
