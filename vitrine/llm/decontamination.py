@@ -10,6 +10,9 @@ digits in lower case. Everything runs as column expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +26,11 @@ LEAST_SHARE = 0.8
 LEAST_PASSAGE = 13
 # Up to this many seeds the benchmark side is sent to every task; beyond, both sides are shuffled.
 BROADCAST_SEEDS = 2_000_000
-# Bits of the map of seeds, per seed and at most; more bits let fewer other documents pass.
-BITS_PER_SEED = 16
+# Bits of the map of seeds, per seed and at most, and how many of them a seed sets. Of other seeds one in a
+# million passes, so that few documents without any seed of the benchmark do.
+BITS_PER_SEED = 64
 MOST_BITS = 1 << 26
+PROBES = 6
 # A hit as one number: place in the document times this, plus place in the item.
 PLACE = 1 << 24
 # An alignment as one number: its score times this, plus its equal words.
@@ -33,42 +38,51 @@ SCORE = 1 << 24
 
 
 def word_hashes(text: Column) -> Column:
-    words = F.split(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""), r"[^\p{L}\p{N}]+")
+    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(words: Column, short: list[int]) -> Column:
-    """``at, seed`` of all positions; runs of fewer than ``SEED_WORDS`` words only of the lengths ``short``."""
-    masks = [*MASKS, *[tuple(range(n)) for n in short]]
+def _masks(short: list[int]) -> list[tuple[int, ...]]:
+    return [*MASKS, *[tuple(range(n)) for n in short]]
+
 
-    def seeds(mask: tuple[int, ...]) -> Column:
-        places = F.size(words) - mask[-1]
-        seed = lambda i: F.struct(i.alias("at"), F.xxhash64(*[F.get(words, i + o) for o in mask]).alias("seed"))
-        none = F.array().cast("array<struct<at:int,seed:bigint>>")
-        return F.when(places > 0, F.transform(F.sequence(F.lit(0), places - 1), seed)).otherwise(none)
+def _each_place(words: Column, mask: tuple[int, ...], use, kind: str) -> Column:
+    """``use(place, seed)`` for every place of ``words`` at which ``mask`` fits."""
+    places = F.size(words) - mask[-1]
+    seed = lambda i: F.xxhash64(*[F.get(words, i + o) for o in mask])
+    return F.when(places > 0, F.transform(F.sequence(F.lit(0), places - 1), lambda i: use(i, seed(i)))).otherwise(F.array().cast(kind))
 
-    return F.concat(*map(seeds, masks))
 
+def _seeds(words: Column, short: list[int]) -> Column:
+    """``at, seed`` of all positions; runs of fewer than ``SEED_WORDS`` words only of the lengths ``short``."""
+    both = lambda i, seed: F.struct(i.alias("at"), seed.alias("seed"))
+    return F.concat(*[_each_place(words, mask, both, "array<struct<at:int,seed:bigint>>") for mask in _masks(short)])
 
-def _bit_places(seed: Column, bits: int) -> list[Column]:
-    return [F.pmod(seed, F.lit(bits)), F.pmod(F.shiftright(seed, 32), F.lit(bits))]
+
+def _bit(seed: Column, probe: int, bits: int) -> tuple[Column, Column]:
+    """Which number of the map a probe looks at, and which of its 64 bits."""
+    turned = F.shiftleft(seed, 11 * probe).bitwiseXOR(F.shiftrightunsigned(seed, 64 - 11 * probe)) if probe else seed
+    return F.shiftrightunsigned(turned, 64 - (bits // 64).bit_length() + 1).cast("int"), turned.bitwiseAND(F.lit(63)).cast("int")
 
 
 def _bit_map(seeds: DataFrame, n: int) -> tuple[Column, int]:
-    """A map of ``n`` seeds with two bits each, as numbers of 64 bits, and its size in bits."""
-    bits = min(MOST_BITS, max(64, 1 << (BITS_PER_SEED * n).bit_length()))
-    places = seeds.select(F.explode(F.array(*_bit_places(F.col("seed"), bits))).alias("bit"))
-    cell = F.shiftright("bit", 6)
-    marked = places.groupBy(cell.alias("cell")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("marks"))
+    """A map of ``n`` seeds as numbers of 64 bits, and its size in bits."""
+    bits = min(MOST_BITS, max(128, 1 << (BITS_PER_SEED * n).bit_length()))
+    places = seeds.select(F.explode(F.array(*[F.struct(*[c.alias(name) for c, name in zip(_bit(F.col("seed"), probe, bits), ("number", "bit"), strict=True)]) for probe in range(PROBES)])).alias("p"))
+    marked = places.groupBy("p.number").agg(F.bit_or(F.expr("shiftleft(1L, p.bit)")).alias("marks"))
     marks = [0] * (bits // 64)
     for row in marked.collect():
-        marks[row.cell] = row.marks
+        marks[row.number] = row.marks
     return F.split(F.lit(",".join(map(str, marks))), ",").cast("array<bigint>"), bits
 
 
 def _marked(seed: Column, marks: Column, bits: int) -> Column:
-    first, second = (F.getbit(F.get(marks, F.shiftright(p, 6).cast("int")), p.bitwiseAND(F.lit(63)).cast("int")) == 1 for p in _bit_places(seed, bits))
-    return first & second
+    found = F.lit(True)
+    for probe in range(PROBES):
+        number, bit = _bit(seed, probe, bits)
+        test = F.getbit(F.get(marks, number), bit) == 1
+        found = test if not probe else found & test
+    return found
 
 
 def _apart(places: Column, words: Column, reach: int) -> Column:
@@ -175,14 +189,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     text = F.col(f"`{text_col}`")
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), text.alias("text")).filter("id is not null and text is not null")
 
-    def with_places(words: Column) -> Column:
-        marked = F.filter(_seeds(words, short), lambda s: _marked(s["seed"], marks, bits))
-        return F.struct(words.alias("doc_words"), _apart(marked, words, reach).alias("places"))
-
-    # Written once, the few documents with such places are all that later steps read and shuffle. As a
-    # generator, the condition is not copied into a filter that hashes the words again.
-    found = F.filter(F.array(_let(word_hashes(F.col("text")), with_places)), lambda d: F.size(d["places"]) > 0)
-    places = written(texts.select("id", F.xxhash64("text").alias("text_version"), F.inline(found)), f"{work}/places")
+    def with_seeds(words: Column) -> Column:
+        seeds_of = lambda mask: _each_place(words, mask, lambda i, seed: seed, "array<bigint>")
+        known = [F.exists(seeds_of(mask), lambda seed: _marked(seed, marks, bits)) for mask in _masks(short)]
+        return F.struct(words.alias("doc_words"), reduce(or_, known).alias("known"))
+
+    # As a generator, the condition is not copied into a filter that hashes the words again.
+    found = F.filter(F.array(_let(word_hashes(F.col("text")), with_seeds)), lambda d: d["known"])
+    texts = texts.select("id", F.xxhash64("text").alias("text_version"), F.inline(found))
+    # Written once, the few documents with such places are all that later steps read and shuffle.
+    marked = F.filter(_seeds(F.col("doc_words"), short), lambda s: _marked(s["seed"], marks, bits))
+    places = written(texts.select("id", "text_version", "doc_words", _apart(marked, F.col("doc_words"), reach).alias("places")), f"{work}/places")
     hits = places.select("id", "text_version", F.explode("places").alias("s")).select("id", "text_version", F.col("s.at").alias("at"), "s.seed").join(seeds, "seed")
     hits = hits.groupBy("id", "text_version", "item", "version").agg(F.collect_set(F.col("at") * F.lit(PLACE).cast("long") + F.col("item_at")).alias("hits"))
     # Hits one word after another are of one passage; the first of them stands for all.
