@@ -21,6 +21,8 @@ from vitrine.session import new_run_dir, written
 # Word offsets that count. The first always does.
 MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
 SEED_WORDS = 4
+# Every mask begins with one of these pairs. Few places of a text have a pair of the benchmark.
+PAIRS = ((0, 1), (0, 2))
 LEAST_SHARE = 0.8
 # So many words in a row of a longer item are as telling as a whole item.
 LEAST_PASSAGE = 13
@@ -182,20 +184,34 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     work = new_run_dir(docs.sparkSession, "leaks")
     seeds = written(seeds, f"{work}/seeds")
     n_seeds = seeds.count()
-    marks, bits = _bit_map(seeds, n_seeds)
+    pairs = F.concat(*[_each_place(F.col("item_words"), pair, lambda i, seed: seed, "array<bigint>") for pair in PAIRS])
+    marks, bits = _bit_map(seeds.select("seed").unionByName(items.select(F.explode(pairs).alias("seed"))), 2 * n_seeds)
     reach = items.agg(F.coalesce(F.max(F.size("item_words")), F.lit(0))).first()[0] * 5 // 4 + 1
     if n_seeds <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
     text = F.col(f"`{text_col}`")
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), text.alias("text")).filter("id is not null and text is not null")
 
-    def with_seeds(words: Column) -> Column:
-        seeds_of = lambda mask: _each_place(words, mask, lambda i, seed: seed, "array<bigint>")
-        known = [F.exists(seeds_of(mask), lambda seed: _marked(seed, marks, bits)) for mask in _masks(short)]
-        return F.struct(words.alias("doc_words"), reduce(or_, known).alias("known"))
+    def with_seeds(both: Column) -> Column:
+        words, marks = both["words"], both["marks"]
+        places = F.when(F.size(words) >= SEED_WORDS, F.sequence(F.lit(0), F.size(words) - SEED_WORDS)).otherwise(F.array().cast("array<int>"))
+
+        def pair_hashes(step: int) -> Column:
+            return F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + step)))
+
+        def known_in(pairs: Column) -> Column:
+            with_pair = F.filter(places, lambda i: reduce(or_, [_marked(F.get(pairs[f"pair{step}"], i), marks, bits) for _, step in PAIRS]))
+            return F.exists(with_pair, lambda i: reduce(or_, [_marked(F.xxhash64(*[F.get(words, i + o) for o in mask]), marks, bits) for mask in MASKS]))
+
+        # The pairs are hashed before they are tested: a test looks at a hash several times.
+        known = _let(F.struct(*[pair_hashes(step).alias(f"pair{step}") for _, step in PAIRS]), known_in)
+        for n in short:
+            run = _each_place(words, tuple(range(n)), lambda i, seed: seed, "array<bigint>")
+            known = known | F.exists(run, lambda seed: _marked(seed, marks, bits))
+        return F.struct(words.alias("doc_words"), known.alias("known"))
 
     # As a generator, the condition is not copied into a filter that hashes the words again.
-    found = F.filter(F.array(_let(word_hashes(F.col("text")), with_seeds)), lambda d: d["known"])
+    found = F.filter(F.array(_let(F.struct(word_hashes(F.col("text")).alias("words"), marks.alias("marks")), with_seeds)), lambda d: d["known"])
     texts = texts.select("id", F.xxhash64("text").alias("text_version"), F.inline(found))
     # Written once, the few documents with such places are all that later steps read and shuffle.
     marked = F.filter(_seeds(F.col("doc_words"), short), lambda s: _marked(s["seed"], marks, bits))
