@@ -9,8 +9,9 @@ or shuffled between steps.
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,10 +27,15 @@ LONGEST_TRAINING_TEXT = 20_000
 # Words in fewer training texts say nothing.
 LEAST_TEXTS = 3
 LEAST_DEVIATION = 4.0  # standard errors
-STEPS = 60
+# The fit ends when all misses are below this share of the total, or ``SETTLED`` steps change its cost by less than this share.
 TOLERANCE = 1e-4
+SETTLED = 10
+# Misses that are reported, as a share of the total.
+REPORTED = 1e-3
 # Keeps steps short where memberships hardly differ between documents.
-LEAST_SPREAD = 1e-3
+LEAST_SPREAD = 0.1
+# How strongly rates are held near 1. Targets just out of reach would otherwise leave out nearly all documents.
+HOLD = 1e-3
 
 
 @dataclass
@@ -131,15 +137,20 @@ def memberships(docs: DataFrame, model: Classifier, id_col: str, text_col: str)
     return docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text")).mapInArrow(scan, "id long, words long, member array<double>")
 
 
-def _rates(member: np.ndarray, steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Nonnegative rates after ``steps``, each a push per domain, and the point of the next step.
+@dataclass
+class Step:
+    """A push per domain, and how far the next step sets out beyond this one, in its direction."""
 
-    Rates start at 1; every step sets out from beyond the last one, in its direction.
-    """
+    push: np.ndarray
+    beyond: float
+
+
+def _rates(member: np.ndarray, steps: list[Step]) -> tuple[np.ndarray, np.ndarray]:
+    """Nonnegative rates after ``steps``, from 1 each, and the point of the next step."""
     rate = point = np.ones(len(member))
-    for turn, push in enumerate(steps):
-        moved = np.maximum(0.0, point - member @ push)
-        rate, point = moved, moved + turn / (turn + 3) * (moved - rate)
+    for step in steps:
+        moved = np.maximum(0.0, point - member @ step.push - HOLD * (point - 1))
+        rate, point = moved, moved + step.beyond * (moved - rate)
     return rate, point
 
 
@@ -147,41 +158,47 @@ def _matrix(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column("member").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
 
 
-def fit_steps(members: DataFrame, targets: np.ndarray) -> list[np.ndarray]:
+def fit_steps(members: DataFrame, targets: np.ndarray) -> list[Step]:
     """The gradient steps that bring the expected words per domain to ``targets``.
 
-    Minimises the squared misses, weighed by the inverse of how much domains share documents: then a single
-    step would do if no rate had to be raised to 0. Ends when all misses are below ``TOLERANCE`` of the
-    total, or after ``STEPS`` steps, for targets that no rates can meet.
+    Minimises the squared misses, weighed by the inverse of how much domains share documents: then few steps
+    do if no rate has to be raised to 0. Steps gather speed, and lose it when the cost grows. Where no rates
+    can meet the targets, the fit ends close to them and logs a warning with the shares reached.
     """
     k = len(targets)
 
-    def sums(steps: list[np.ndarray] | None) -> np.ndarray:
-        size = k if steps is not None else k * k
-
+    def sums(size: int, of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(size)
             for batch in batches:
-                member, words = _matrix(batch), batch.column("words").to_numpy().astype(float)
-                if steps is None:
-                    total += ((member * words[:, None]).T @ member).ravel()
-                else:
-                    total += (words * _rates(member, steps)[1]) @ member
+                total += of(_matrix(batch), batch.column("words").to_numpy().astype(float)).ravel()
             yield pa.RecordBatch.from_arrays([pa.array([total.tolist()], pa.list_(pa.float64()))], names=["total"])
 
         found = members.select("words", "member").mapInArrow(scan, "total array<double>")
         return np.array([t or 0.0 for t in found.agg(*[F.sum(F.get("total", F.lit(i))) for i in range(size)]).first()])
 
-    overlap = sums(None).reshape(k, k)
+    overlap = sums(k * k, lambda member, words: (member * words[:, None]).T @ member).reshape(k, k)
     if not overlap.any() or not targets.sum():
         return []
     weigh = np.linalg.inv(overlap + LEAST_SPREAD * np.trace(overlap) / k * np.eye(k))
-    steps: list[np.ndarray] = []
-    while len(steps) < STEPS:
-        miss = sums(steps) - targets
-        if np.abs(miss).max() < TOLERANCE * targets.sum():
+    steps: list[Step] = []
+    costs, since = [np.inf] * SETTLED, 0
+
+    def state(member: np.ndarray, words: np.ndarray) -> np.ndarray:
+        rate, point = _rates(member, steps)
+        return np.concatenate([(words * rate) @ member, (words * point) @ member, [words @ (rate - 1) ** 2]])
+
+    while True:
+        found = sums(2 * k + 1, state)
+        miss = found[:k] - targets
+        cost = float(miss @ weigh @ miss + HOLD * found[-1])
+        if np.abs(miss).max() < TOLERANCE * targets.sum() or costs[-SETTLED] - cost < TOLERANCE * cost:
             break
-        steps.append(weigh @ miss)
+        since = 0 if cost > costs[-1] else since + 1
+        costs.append(cost)
+        steps.append(Step(weigh @ (found[k : 2 * k] - targets), since / (since + 3)))
+    if np.abs(miss).max() > REPORTED * targets.sum():
+        logging.getLogger(__name__).warning("the mix misses its target shares %s; it has %s", targets / targets.sum(), found[:k] / targets.sum())
     return steps
 
 
