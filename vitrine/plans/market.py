@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.operators import listings as L
 from vitrine.operators import presence as P
 from vitrine.operators import quality as Q
 from vitrine.operators import rents as R
+from vitrine.operators import repair
 from vitrine.operators.history import listing_sightings
 from vitrine.operators.merge import all_copies, dedup_by_key, newest_file_first
 from vitrine.plans.records import landed_records
@@ -66,6 +68,30 @@ def retire_vanished_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return retire_vanished(spark, table, f"{work}/table", archive, P.presence(seen))
 
 
+def restore_lost(spark: SparkSession, table: str, table_root: str, records: DataFrame) -> DataFrame:
+    """Repair the bucketed bronze ``table`` from parsed landed lines; its rows with a key, and what was restored.
+
+    Only the buckets of listings that lost a field are rewritten. A repeated run finds nothing more to restore.
+    """
+    rows = current_rows(spark, table)
+    work = new_run_dir(spark, "restored")
+    values = written(repair.last_values(rows, records), f"{work}/values")
+    report = written(repair.with_restored(rows.filter("cod_anuncio is not null"), values), f"{work}/report")
+    found = report.filter(F.size("restored") > 0).select("cod_anuncio").distinct()
+    merge_into_bucketed(
+        spark, table, table_root, values.join(found, "cod_anuncio", "left_semi"), "cod_anuncio", lambda target, last: repair.with_restored(target, last).drop("restored")
+    )
+    return report
+
+
+def restore_lost_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give bronze listings back the values that later failed extractions overwrote."""
+    work, table = new_run_dir(spark, "restore_lost_fields"), new_table_name("bronze_listings")
+    bronze = read_table(spark, data_dir, "bronze_listings").select(*BRONZE_COLUMNS)
+    create_bucketed_table(bronze, table, f"{work}/table", "cod_anuncio", buckets_for(input_bytes(bronze)))
+    return restore_lost(spark, table, f"{work}/table", landed_records(spark, data_dir))
+
+
 def _crawl_records(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     crawls = read_table(spark, data_dir, "crawls")
     pages = L.pages_to_records(crawls, read_table(spark, data_dir, "index_pages"), read_table(spark, data_dir, "detail_pages"))
