@@ -1,6 +1,7 @@
 """The one-pass HTML scan: spans, containers and card links on malformed markup."""
 
 from vitrine.functions.html import scan_card_links, scan_spans
+from vitrine.operators.listings import extract_listings
 
 # Made-up listing page in the shape the site serves.
 DETAIL = """
@@ -75,3 +76,16 @@ def test_card_links():
     """
     assert scan_card_links(html) == ["https://ads.example/casa-101", "/apto-102?x=1&y=2", "", "/upper-103"]
     assert scan_card_links(None) == []
+
+
+def _scans_few_pages_at_a_time(df):
+    # An Arrow batch holds up to 10,000 rows, here whole pages.
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
+def test_detail_pages_are_scanned_few_at_a_time(spark):
+    rows = [(1, "https://example.org/casa-7", None, html) for html in (DETAIL, None)]
+    records = extract_listings(spark.createDataFrame(rows, "crawl_id long, url string, fetched_at timestamp, html string"))
+    assert _scans_few_pages_at_a_time(records)
+    assert sorted(r.titulo for r in records.collect()) == ["Casa", "N/A"]
