@@ -2,6 +2,7 @@
 
 from vitrine.functions.html import scan_card_links, scan_spans
 from vitrine.operators.listings import extract_listings
+from vitrine.operators.pages import index_page_links
 
 # Made-up listing page in the shape the site serves.
 DETAIL = """
@@ -89,3 +90,11 @@ def test_detail_pages_are_scanned_few_at_a_time(spark):
     records = extract_listings(spark.createDataFrame(rows, "crawl_id long, url string, fetched_at timestamp, html string"))
     assert _scans_few_pages_at_a_time(records)
     assert sorted(r.titulo for r in records.collect()) == ["Casa", "N/A"]
+
+
+def test_result_pages_are_scanned_few_at_a_time(spark):
+    card = '<a class="adcard__link" href="/casa-7">Casa</a>'
+    rows = [(1, page_no, None, html) for page_no, html in enumerate([card * 2, None])]
+    pages = index_page_links(spark.createDataFrame(rows, "crawl_id long, page_no int, fetched_at timestamp, html string"))
+    assert _scans_few_pages_at_a_time(pages)
+    assert sorted((r.page_no, r.n_links) for r in pages.collect()) == [(0, 2), (1, 0)]
