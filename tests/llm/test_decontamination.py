@@ -1,6 +1,9 @@
 import random
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
+from vitrine.llm import decontamination
 from vitrine.llm.decontamination import find_leaks, without_leaks
 
 
@@ -106,3 +109,24 @@ def test_equals_brute_force_on_small_alphabets(spark):
     got = {(r.doc_id, r.item_id): r.matched for r in find_leaks(frame(docs, "doc_id long, text string"), frame(items, "item_id long, text string")).collect()}
     expected = {(d, i): most_equal_words(item, doc) for d, doc in docs.items() for i, item in items.items()}
     assert got == {pair: n for pair, n in expected.items() if n}
+
+
+def test_seed_map_stands_once_in_a_plan(spark, monkeypatch):
+    # Spark's driver keeps a description of each plan with every literal in full.
+    marker, plans = "7770777", []
+    seed_map, written = decontamination._bit_map, decontamination.written
+
+    def marked_map(*args):
+        marks, bits = seed_map(*args)
+        return F.concat(marks, F.array(F.lit(int(marker)).cast("long"))), bits
+
+    def noted(df, location):
+        plans.append(df._jdf.queryExecution().analyzed().toString())
+        return written(df, location)
+
+    monkeypatch.setattr(decontamination, "_bit_map", marked_map)
+    monkeypatch.setattr(decontamination, "written", noted)
+    text = "one two three four five six seven"  # made up
+    found = decontamination.find_leaks(spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(5, text)], "item_id long, text string"))
+    assert [tuple(r) for r in found.collect()] == [(1, 5, 7, 7)]
+    assert sum(plan.count(marker) for plan in plans) == 1
