@@ -130,3 +130,19 @@ def test_seed_map_stands_once_in_a_plan(spark, monkeypatch):
     found = decontamination.find_leaks(spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(5, text)], "item_id long, text string"))
     assert [tuple(r) for r in found.collect()] == [(1, 5, 7, 7)]
     assert sum(plan.count(marker) for plan in plans) == 1
+
+
+def test_documents_are_tested_row_by_row(spark, monkeypatch):
+    # Spark compiles the tests of rows, but not functions over the elements of an array.
+    lines, written = [], decontamination.written
+
+    def noted(df, location):
+        lines.extend(df._jdf.queryExecution().analyzed().toString().splitlines())
+        return written(df, location)
+
+    monkeypatch.setattr(decontamination, "written", noted)
+    text = "one two three four five six seven"  # made up
+    found = decontamination.find_leaks(spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(5, text)], "item_id long, text string"))
+    assert [tuple(r) for r in found.collect()] == [(1, 5, 7, 7)]
+    tests = [line for line in lines if "getbit(" in line]
+    assert tests and not any("lambda" in line for line in tests)
