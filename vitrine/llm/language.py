Move only the picked training texts when language profiles are learned (op6_language_id)

Symptom: Learning the profiles shuffled the texts of all training documents, 381 MB for 0.51 GB of input, and more with every document.
Evidence: The texts were joined with the ids of the picked ones by a join that shuffles both sides; that the ids are few was known only after the texts had been written.
Fix: The ids, at most about 2,000 a language however many texts there are, are broadcast to the scan of the texts. Only picked texts are then spread over tasks.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 281 -> 282 s, shuffle 0.46 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 1357 -> 1253 s, shuffle 4.58 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 154 -> 196 s, shuffle 0.13 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -126,9 +126,11 @@ def learn_profiles(texts: DataFrame, id_col: str, text_col: str, lang_col: str,
     order = Window.partitionBy("lang", F.pmod("draw", F.lit(PARTS))).orderBy("draw", "id")
     drawn = known.select("id", "lang", F.xxhash64("id").alias("draw")).withColumn("k", F.row_number().over(order))
     picked = drawn.filter(F.col("k") <= -(-per_language // PARTS))
-    picked = picked.select("id").distinct()
+    # However many texts there are, these ids are few, so they go to the texts and only picked texts are moved. Without
+    # that move every task that reads texts would send sums of its own.
+    chosen = known.join(F.broadcast(picked.select("id").distinct()), "id", "left_semi").select("lang", "text").hint("rebalance")
     sums: dict[str, np.ndarray] = {}
-    for row in known.join(picked, "id", "left_semi").select("lang", "text").mapInArrow(bundle, "lang string, total array<double>").collect():
+    for row in chosen.mapInArrow(bundle, "lang string, total array<double>").collect():
         sums[row.lang] = sums.get(row.lang, 0) + np.array(row.total)
     names = sorted(sums)
     return Profiles(names, _unit(np.stack([sums[n] for n in names])) if names else np.zeros((0, DIMENSIONS)))
