@@ -146,3 +146,39 @@ def test_documents_are_tested_row_by_row(spark, monkeypatch):
     assert [tuple(r) for r in found.collect()] == [(1, 5, 7, 7)]
     tests = [line for line in lines if "getbit(" in line]
     assert tests and not any("lambda" in line for line in tests)
+
+
+def test_only_words_near_hits_are_kept(spark, monkeypatch):
+    kept, written = [], decontamination.written
+
+    def noted(df, location):
+        rows = written(df, location)
+        kept.extend(rows.select(F.size("doc_words")).collect() if "doc_words" in rows.columns else [])
+        return rows
+
+    monkeypatch.setattr(decontamination, "written", noted)
+    item, other = [f"a{i}" for i in range(40)], [f"x{i}" for i in range(6000)]
+    texts = [
+        (1, other[:4000] + item + other[4000:]),
+        (1, item[20:] + other),  # the same id with another text, cut off at its beginning
+        (2, other + item[:15]),  # cut off at its end
+        (2, other + item[:15]),
+        (3, other + item[:20] + ["new"] + item[21:]),
+        (4, item[5:15]),  # too few words
+        (None, item),
+        (5, other),
+    ]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in texts] + [(6, None), (7, "")], "doc_id long, text string")
+    tests = spark.createDataFrame([(9, " ".join(item))], "item_id long, text string")
+    got = sorted(tuple(r) for r in find_leaks(docs, tests).collect())
+    assert got == [(1, 9, 40, 40), (2, 9, 15, 40), (3, 9, 39, 40)]
+    assert kept and max(n for (n,) in kept) <= 1.5 * len(item)
+
+
+def test_words_between_far_hits(spark):
+    items = {1: [f"a{i}" for i in range(20)], 2: [f"b{i}" for i in range(60)]}
+    other = [f"x{i}" for i in range(3000)]
+    text = other[:5] + items[2][:30] + ["new"] + items[2][30:] + other[5:] + items[1] + other[:9] + items[2][10:40]
+    docs = spark.createDataFrame([(1, " ".join(text))], "doc_id long, text string")
+    tests = spark.createDataFrame([(k, " ".join(i)) for k, i in items.items()], "item_id long, text string")
+    assert sorted(tuple(r) for r in find_leaks(docs, tests).collect()) == [(1, 1, 20, 20), (1, 2, 60, 60)]
